@@ -8,10 +8,13 @@ from tarmac.jobs import flights
 from tarmac.jobs.sql import statement
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
-ORDERED = {"on_time_report"}
+ORDERED = {"on_time_report", "busiest_pilots", "frequent_flyers"}
 
 REPORTS = [
-    "on_time_report",
+    "on_time_report", "staged_passengers", "staged_airports", "staged_flights", "mart_row_counts",
+    "flights_by_status", "delay_rate_by_continent", "monthly_on_time_trend", "on_time_by_ticket_type",
+    "busiest_pilots", "pilot_on_time_ranking", "frequent_flyers", "country_flight_counts",
+    "nationality_destination_matrix", "passenger_demographics", "load_marts",
 ]
 
 
