@@ -8,6 +8,7 @@ statement builder puts in front of it:
   fact_rows                                  the fact at full grain: each flight
                                              paired with every passenger row and
                                              airport row sharing its keys
+  passenger_versions                         versions built from passenger_changes
 """
 
 from __future__ import annotations
@@ -65,6 +66,29 @@ fact_rows AS (
 """
 
 
+_TRACKED = ("first_name", "last_name", "gender", "age", "nationality")
+
+HISTORY_CTES = f"""
+pc_records AS (SELECT DISTINCT ON (change_id) * FROM passenger_changes ORDER BY change_id),
+pc_variants AS (SELECT passenger_id, changed_at, {', '.join(_TRACKED)} FROM pc_records GROUP BY ALL),
+pc_clean AS (
+  SELECT v.* FROM pc_variants v
+  JOIN (SELECT passenger_id, changed_at FROM pc_variants GROUP BY 1, 2 HAVING count(*) = 1) p
+    USING (passenger_id, changed_at)),
+pc_flagged AS (
+  SELECT *, lag(changed_at) OVER w AS prev_at,
+         {', '.join(f'lag({c}) OVER w AS prev_{c}' for c in _TRACKED)}
+  FROM pc_clean WINDOW w AS (PARTITION BY passenger_id ORDER BY changed_at)),
+pc_kept AS (
+  SELECT * FROM pc_flagged
+  WHERE prev_at IS NULL OR {' OR '.join(f'{c} IS DISTINCT FROM prev_{c}' for c in _TRACKED)}),
+passenger_versions AS (
+  SELECT passenger_id, {', '.join(_TRACKED)}, changed_at AS _valid_from,
+         lead(changed_at) OVER (PARTITION BY passenger_id ORDER BY changed_at) AS _valid_to
+  FROM pc_kept)
+"""
+
+
 def body(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
@@ -82,6 +106,7 @@ def statement(name: str) -> str:
     text = body(name).strip().rstrip(";")
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     text = "\n".join(lines).strip()
+    ctes = STAGING_CTES + "," + HISTORY_CTES
     if text[:4].upper() == "WITH":
-        return "WITH " + STAGING_CTES + ",\n" + text[4:].lstrip()
-    return "WITH " + STAGING_CTES + "\n" + text
+        return "WITH " + ctes + ",\n" + text[4:].lstrip()
+    return "WITH " + ctes + "\n" + text
