@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.jobs.flights import new_warehouse
@@ -72,3 +72,94 @@ def passenger_changes_between(
     """Passengers inserted, deleted or updated between the snapshots at ``t1`` and ``t2``."""
     versions = _versions(spark, data_dir)
     return keyed_diff(hist.as_of(versions, t1), hist.as_of(versions, t2), ["passenger_id"], list(PASSENGER_TRACKED))
+
+
+def _state_frame(versions: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Versions and conflicting records as one frame, told apart by ``_kind``."""
+    v = versions.select(*DIM_PASSENGERS).withColumn("_kind", F.lit("version"))
+    c = conflicts.select(
+        F.lit(None).cast("bigint").alias(SPEC.surrogate), "passenger_id", *PASSENGER_TRACKED,
+        F.lit(None).cast("timestamp_ntz").alias("_valid_from"), F.lit(None).cast("timestamp_ntz").alias("_valid_to"),
+        F.lit(None).cast("boolean").alias("_is_current"), F.lit("conflict").alias("_kind"),
+        "change_id", "changed_at", "received_at",
+    )
+    return v.unionByName(c, allowMissingColumns=True)
+
+
+def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: list) -> None:
+    """Merge ``changes`` batch by batch (rows with ``batch_col`` equal to each value, in order).
+
+    Each batch is merged into the history the previous ones left: its passengers are
+    rebuilt from every record received up to and including the batch. Each batch is one
+    write: the merged versions and the conflicting records go into one new version of
+    the ``dim_passengers_state`` table (partitioned by kind), and a commit publishes it.
+    A reader never sees a half-merged batch, and a stopped replay resumes from the last
+    published batch. The largest key is observed during the write, so the next batch
+    needs no extra pass to find where new keys start.
+    """
+    spark = wh.spark
+    empty = _state_frame(spark.createDataFrame([], versions_schema(changes)), changes.limit(0))
+    current = wh.current("marts", "dim_passengers_state")
+    if current is None:
+        current = wh.write_version(empty, "marts", "dim_passengers_state", ["_kind"])
+        wh.publish([current])
+    key_base = None
+    for b in batches:
+        state = spark.read.schema(empty.schema).parquet(current.path)
+        history = state.filter(F.col("_kind") == "version").select(*DIM_PASSENGERS)
+        if key_base is None:
+            key_base = history.agg(F.max(SPEC.surrogate)).collect()[0][0] or 0
+        batch = changes.filter(F.col(batch_col) == F.lit(b)).drop(batch_col)
+        received = changes.filter(F.col(batch_col) <= F.lit(b)).drop(batch_col)
+        merged, conflicts = hist.merge_batch(history, received, batch, SPEC, key_base)
+        kept_conflicts = state.filter(F.col("_kind") == "conflict").join(
+            batch.select(SPEC.key).distinct(), SPEC.key, "left_anti")
+        frame = _state_frame(merged, conflicts).unionByName(kept_conflicts)
+        current, observed = wh.write_version_observed(
+            frame, "marts", "dim_passengers_state", {"max_key": F.max(SPEC.surrogate)}, ["_kind"])
+        key_base = max(key_base, observed["max_key"] or 0)
+        wh.publish([current])
+
+
+def arrival_waves(changes: DataFrame) -> DataFrame:
+    """Tag each record with its passenger's arrival-day rank (1 = the passenger's first day).
+
+    Passengers' histories are independent, so the k-th arrival day of every passenger
+    can be merged in one batch: each passenger still sees its days merged one at a
+    time, in order, exactly as a day-by-day replay would, but the number of batches is
+    the largest number of arrival days of any one passenger. The rank is a window over
+    distinct (passenger, day) pairs.
+    """
+    day = F.to_date("received_at").alias("__day")
+    days = changes.select(SPEC.key, day).distinct()
+    ranked = days.withColumn("__wave", F.row_number().over(Window.partitionBy(SPEC.key).orderBy("__day")))
+    return changes.withColumn("__day", day).join(ranked, [SPEC.key, "__day"]).drop("__day")
+
+
+def stored_history(wh) -> DataFrame:
+    """The versions of the replayed history (the state table without conflict rows)."""
+    return wh.read("marts", "dim_passengers_state").filter(F.col("_kind") == "version").select(*DIM_PASSENGERS)
+
+
+def stored_conflicts(wh) -> DataFrame:
+    return (wh.read("marts", "dim_passengers_state").filter(F.col("_kind") == "conflict")
+            .select("change_id", "passenger_id", *PASSENGER_TRACKED, "changed_at", "received_at"))
+
+
+def versions_schema(changes: DataFrame):
+    versions = hist.versions_from_records(changes.select("passenger_id", *PASSENGER_TRACKED, "changed_at"), SPEC)
+    return versions.withColumn(SPEC.surrogate, F.lit(0).cast("bigint")).select(*DIM_PASSENGERS).schema
+
+
+def passenger_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the change records by arrival day into the history; return the result.
+
+    The records are tagged with arrival waves and written once (so every batch reads
+    a stable input), then merged wave by wave.
+    """
+    wh = new_warehouse(spark)
+    tagged = wh.replace(arrival_waves(passenger_changes(spark, data_dir)), "staging", "passenger_changes_waves")
+    changes = spark.read.parquet(tagged.path)
+    waves = changes.agg(F.max("__wave")).collect()[0][0] or 0
+    replay_passenger_history(wh, changes, "__wave", list(range(1, waves + 1)))
+    return stored_history(wh)

@@ -122,3 +122,32 @@ def as_of_join(
     return filled.select(
         *fact_cols, *[F.when(valid, F.col(f"__ver.__v_{c}")).alias(c) for c in carried]
     )
+
+
+def merge_batch(
+    history: DataFrame, received: DataFrame, batch: DataFrame, spec: HistorySpec, key_base: int
+) -> tuple[DataFrame, DataFrame]:
+    """Merge one batch of change records into a stored history.
+
+    ``received`` holds every record received so far, this batch included. Only keys
+    named in the batch are rebuilt, from all their records, so a late record that
+    belongs before existing versions splits or closes them exactly as a full rebuild
+    would. A version that already existed (same key and ``_valid_from``) keeps its
+    surrogate key; new versions get keys above ``key_base``. Returns the new history
+    and the conflicting records of the rebuilt keys. Merging the same batch again
+    yields the same history.
+    """
+    affected = batch.select(spec.key).distinct()
+    clean, conflicts = split_conflicts(received.join(affected, spec.key, "left_semi"), spec)
+    rebuilt = versions_from_records(clean, spec)
+    known = history.join(affected, spec.key, "left_semi").select(spec.key, "_valid_from", spec.surrogate)
+    keyed = rebuilt.join(known, [spec.key, "_valid_from"], "left")
+    fresh = unique_keys(keyed.filter(F.col(spec.surrogate).isNull()).drop(spec.surrogate), spec.surrogate)
+    fresh = fresh.withColumn(spec.surrogate, F.col(spec.surrogate) + F.lit(int(key_base)))
+    cols = history.columns
+    merged = (
+        history.join(affected, spec.key, "left_anti")
+        .unionByName(keyed.filter(F.col(spec.surrogate).isNotNull()).select(*cols))
+        .unionByName(fresh.select(*cols))
+    )
+    return merged, conflicts

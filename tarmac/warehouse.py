@@ -92,6 +92,20 @@ class Warehouse:
         writer.parquet(path)
         return WrittenVersion(layer, table, path, int(obs.get["rows"]))
 
+    def write_version_observed(
+        self, df: DataFrame, layer: str, table: str, metrics: dict[str, Column], partition_by: Sequence[str] = ()
+    ) -> tuple[WrittenVersion, dict]:
+        """``write_version`` that also returns aggregate ``metrics`` observed during the write."""
+        path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex}"
+        obs = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:8]}")
+        aggs = [F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in metrics.items()]]
+        writer = df.observe(obs, *aggs).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        values = obs.get
+        return WrittenVersion(layer, table, path, int(values["rows"])), {k: values[k] for k in metrics}
+
     def publish(self, versions: Sequence[WrittenVersion], at: dt.datetime | None = None) -> None:
         """Make all ``versions`` current at once: one append of one small file."""
         commit_id = uuid.uuid4().hex
