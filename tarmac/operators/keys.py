@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -46,6 +48,7 @@ def dense_keys(
     position of every row is fixed before counts are taken; a recomputed partition
     therefore cannot renumber rows.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*[_order_column(c, nulls_first) for c in order_by])
     with_pos = sorted_df.withColumn("__pos", F.monotonically_increasing_id()).checkpoint(eager=True)
     with_part = with_pos.withColumn("__part", F.shiftright("__pos", _ROW_BITS))
@@ -63,3 +66,27 @@ def dense_keys(
         *df.columns,
     )
     return numbered
+
+
+def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Join condition: all ``columns`` equal, two nulls counting as equal."""
+    cond = None
+    for c in columns:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def append_new_keys(
+    dim: DataFrame, batch: DataFrame, key: str, columns: Sequence[str], order_first: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of ``batch`` not yet in ``dim`` (all ``columns`` equal, nulls equal), with new keys.
+
+    New keys continue after the largest key of ``dim``, numbered in ``order_first`` then
+    ``columns`` order (nulls first). Rows already known get no key, so applying the same
+    batch twice adds nothing. Only the new rows are returned; append them to ``dim``.
+    """
+    known = dim.select(*columns)
+    fresh = batch.join(known, null_safe_match(batch, known, columns), "left_anti")
+    base = dim.agg(F.max(key)).collect()[0][0] or 0
+    return dense_keys(fresh, key, [*order_first, *columns], start=base + 1, nulls_first=True)
