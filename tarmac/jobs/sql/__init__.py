@@ -101,9 +101,13 @@ def statement(name: str) -> str:
     """One DuckDB statement: the staging CTEs, then the job's SELECT.
 
     A body that starts with ``WITH`` has its own CTEs appended after the staging ones.
-    The placeholders {pct:part|whole} are expanded to the exact percentage.
     """
-    text = body(name).strip().rstrip(";")
+    return compose(body(name))
+
+
+def compose(text: str) -> str:
+    """Put the common table expressions in front of a SELECT body."""
+    text = text.strip().rstrip(";")
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
     text = "\n".join(lines).strip()
     ctes = STAGING_CTES + "," + HISTORY_CTES
