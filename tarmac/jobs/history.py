@@ -94,8 +94,7 @@ def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: li
     write: the merged versions and the conflicting records go into one new version of
     the ``dim_passengers_state`` table (partitioned by kind), and a commit publishes it.
     A reader never sees a half-merged batch, and a stopped replay resumes from the last
-    published batch. The largest key is observed during the write, so the next batch
-    needs no extra pass to find where new keys start.
+    published batch. The largest key is read back from the written version.
     """
     spark = wh.spark
     empty = _state_frame(spark.createDataFrame([], versions_schema(changes)), changes.limit(0))
@@ -115,9 +114,9 @@ def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: li
         kept_conflicts = state.filter(F.col("_kind") == "conflict").join(
             batch.select(SPEC.key).distinct(), SPEC.key, "left_anti")
         frame = _state_frame(merged, conflicts).unionByName(kept_conflicts)
-        current, observed = wh.write_version_observed(
+        current, metrics = wh.write_version_with(
             frame, "marts", "dim_passengers_state", {"max_key": F.max(SPEC.surrogate)}, ["_kind"])
-        key_base = max(key_base, observed["max_key"] or 0)
+        key_base = max(key_base, metrics["max_key"] or 0)
         wh.publish([current])
 
 

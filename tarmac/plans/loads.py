@@ -1,7 +1,7 @@
 """Load pipelines: extract files into the raw table, raw into the marts, with a load log.
 
 Each pipeline is a small number of Spark jobs: one scan-and-write per table, with
-row counts taken by ``observe`` during the write rather than by re-reading. Every
+row counts read from the written files' metadata rather than by recomputing. Every
 run logs to the warehouse's load log: SUCCESS rows with counts and timings, or
 FAILED rows with the error message before the error is raised again.
 """

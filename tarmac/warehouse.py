@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,28 +83,27 @@ class Warehouse:
         return f"{self.root}/catalog/commits"
 
     def write_version(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> WrittenVersion:
-        """Write ``df`` as a new, not yet visible version; count rows during the write."""
+        """Write ``df`` as a new, not yet visible version and count its rows.
+
+        The count reads the written files with no columns, so Parquet answers it from
+        row-group metadata without decoding any data.
+        """
         path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex}"
-        obs = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return WrittenVersion(layer, table, path, int(obs.get["rows"]))
+        rows = self.spark.read.schema(df.schema).parquet(path).count()
+        return WrittenVersion(layer, table, path, int(rows))
 
-    def write_version_observed(
+    def write_version_with(
         self, df: DataFrame, layer: str, table: str, metrics: dict[str, Column], partition_by: Sequence[str] = ()
     ) -> tuple[WrittenVersion, dict]:
-        """``write_version`` that also returns aggregate ``metrics`` observed during the write."""
-        path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex}"
-        obs = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:8]}")
-        aggs = [F.count(F.lit(1)).alias("rows"), *[m.alias(k) for k, m in metrics.items()]]
-        writer = df.observe(obs, *aggs).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        values = obs.get
-        return WrittenVersion(layer, table, path, int(values["rows"])), {k: values[k] for k in metrics}
+        """``write_version`` that also returns aggregate ``metrics`` of the written rows."""
+        version = self.write_version(df, layer, table, partition_by)
+        written = self.spark.read.schema(df.schema).parquet(version.path)
+        values = written.agg(*[m.alias(k) for k, m in metrics.items()]).collect()[0]
+        return version, {k: values[k] for k in metrics}
 
     def publish(self, versions: Sequence[WrittenVersion], at: dt.datetime | None = None) -> None:
         """Make all ``versions`` current at once: one append of one small file."""
