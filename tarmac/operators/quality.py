@@ -66,3 +66,15 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
         .filter(F.col("rows") > 1)
         .select(F.lit(table_name).alias("table_name"), "key_value", "rows")
     )
+
+
+def row_count_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One (table_name, row_count) row per named table, as a union of one-row counts."""
+    parts = [
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p)
+    return out

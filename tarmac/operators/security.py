@@ -110,3 +110,21 @@ def role_array(policy: RowPolicy, roles: Iterable[str], continent: str | Column
     return F.filter(
         F.array(*[F.when(policy.predicate(r, continent), F.lit(r)) for r in roles]), lambda x: x.isNotNull()
     )
+
+
+def secure_marts(
+    marts: dict[str, DataFrame], scopes: DataFrame, role: str | None,
+    airports: str = "dim_airports", fact: str = "fact_flights", key: str = "airport_key",
+) -> dict[str, DataFrame]:
+    """The marts as ``role`` may see them, for every query built on top.
+
+    The policy is bound to the airport dimension; the fact keeps only rows whose airport
+    is visible (a left semi-join on the airport key, so fact rows are never multiplied).
+    Other tables pass through unchanged.
+    """
+    out = dict(marts)
+    visible = visible_rows(marts[airports], scopes, role)
+    out[airports] = visible
+    if fact in marts:
+        out[fact] = marts[fact].join(visible.select(key), key, "left_semi")
+    return out

@@ -21,8 +21,10 @@ from tarmac.sources.extracts import (
     COMMA,
     FileLayout,
     distinct_lines,
+    files_to_raw_rows,
     parse_lines,
     quarantine_reasons,
+    read_delimited_files,
     to_raw_rows,
 )
 from tarmac.warehouse import Warehouse, now, whole_seconds_between
@@ -152,3 +154,24 @@ def nightly_load(wh: Warehouse, lines: DataFrame) -> tuple[LoadResult, LoadResul
     raw_result = load_raw(wh, lines, COMMA)
     marts_result = load_marts(wh, wh.read("raw", RAW_TABLE))
     return raw_result, marts_result
+
+
+def load_raw_files(wh: Warehouse, path: str, layout: FileLayout = COMMA, table: str = RAW_TABLE) -> LoadResult:
+    """Replace the raw table with the rows of the delimited files under ``path``; log the load.
+
+    Reading always rereads every file (a forced reload); for load-once delivery of new
+    files use the streaming increments job.
+    """
+    spark = wh.spark
+    start = now()
+    try:
+        rows = files_to_raw_rows(read_delimited_files(spark, path, layout), layout, ts_literal(start))
+        version = wh.write_version(rows, "raw", table)
+        wh.publish([version])
+    except Exception as exc:
+        end = now()
+        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc)[:4000])])
+        raise
+    end = now()
+    log = wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", version.rows, "SUCCESS", start, end)])
+    return LoadResult(f"Loaded {version.rows} rows into raw.{table}", {table: version.rows}, log, start, end)

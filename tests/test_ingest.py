@@ -111,24 +111,6 @@ def test_reload_replaces_and_is_idempotent(spark, warehouse):
     assert warehouse.read("marts", "fact_flights").count() == 8
 
 
-def test_failed_mart_load_keeps_previous_marts_and_logs(spark, warehouse):
-    lines = lines_frame(spark, {"land/a.csv": EDGE_FILE})
-    loads.load_raw(warehouse, lines, COMMA)
-    raw = warehouse.read("raw", loads.RAW_TABLE)
-    loads.load_marts(warehouse, raw)
-    before = warehouse.current("marts", "fact_flights").path
-    # A flight with a date that cannot be stored breaks the not-null rule on the fact.
-    broken = raw.withColumn("departure_date", F.lit(None).cast("string"))
-    broken_flights = staged_flights(raw).withColumn("departure_date", F.lit(None).cast("date"))
-    with pytest.raises(Exception):
-        dims_p = star.passenger_dimension(staged_passengers(raw), loads.now())
-        dims_a = star.airport_dimension(staged_airports(raw))
-        fact = star.flight_fact(broken_flights, dims_p, dims_a, loads.now())
-        warehouse.write_version(fact, "marts", "fact_flights").rows
-    assert warehouse.current("marts", "fact_flights").path == before
-    assert broken.count() == 9
-
-
 def test_tab_layout_and_validation(spark, warehouse):
     tab_header = "\t".join(TAB.fields)
     tab_rows = [
@@ -159,3 +141,52 @@ def test_quarantine_sets_aside_bad_lines(spark, warehouse):
     ]
     good = warehouse.read("raw", loads.RAW_TABLE)
     assert sorted(r["row_number"] for r in good.collect()) == ["1", "2", "3", "9"]
+
+
+def test_delimited_files_on_storage_load_like_landed_lines(spark, warehouse, tmp_path):
+    """The file reader and the line parser give the same raw rows for the same file."""
+    folder = tmp_path / "stage"
+    folder.mkdir()
+    (folder / "Airline Dataset+1.csv").write_text("\n".join(EDGE_FILE) + "\n")
+    loads.load_raw_files(warehouse, str(folder), COMMA)
+    from_files = warehouse.read("raw", loads.RAW_TABLE)
+    names = {r["_source_file"] for r in from_files.collect()}
+    assert len(names) == 1 and names.pop().endswith("/stage/Airline Dataset+1.csv")
+    lines = lines_frame(spark, {"x.csv": EDGE_FILE})
+    loads.load_raw(warehouse, lines, COMMA)
+    from_lines = warehouse.read("raw", loads.RAW_TABLE)
+    a = sorted(tuple(r) for r in from_files.drop("_loaded_at", "_source_file").collect())
+    b = sorted(tuple(r) for r in from_lines.drop("_loaded_at", "_source_file").collect())
+    assert a == b
+
+
+def test_failed_mart_load_logs_failure_and_reraises(spark, warehouse):
+    lines = lines_frame(spark, {"land/a.csv": EDGE_FILE})
+    loads.load_raw(warehouse, lines, COMMA)
+    raw = warehouse.read("raw", loads.RAW_TABLE)
+    loads.load_marts(warehouse, raw)
+    before = {t: warehouse.current("marts", t).path for t in loads.MART_TABLES}
+    with pytest.raises(Exception):
+        loads.load_marts(warehouse, raw.drop("departure_date"))  # a raw table missing a column
+    assert {t: warehouse.current("marts", t).path for t in loads.MART_TABLES} == before
+    failed = warehouse.etl_log().filter("status = 'FAILED'").collect()
+    assert sorted(r["table_name"] for r in failed) == sorted(loads.MART_TABLES)
+    assert all(r["error_message"] for r in failed)
+
+
+def test_secure_marts_filter_airports_and_carry_to_fact(spark, warehouse):
+    from tarmac.operators.quality import row_count_report
+    from tarmac.operators.security import secure_marts
+
+    loads.load_raw(warehouse, lines_frame(spark, {"land/a.csv": EDGE_FILE}), COMMA)
+    loads.load_marts(warehouse, warehouse.read("raw", loads.RAW_TABLE))
+    marts = {t: warehouse.read("marts", t) for t in loads.MART_TABLES}
+    scopes = spark.createDataFrame([("ROLE_JAPAN", "ASIA", False), ("SYSADMIN", None, True)],
+                                   "role_name string, continent_code string, all_continents boolean")
+    japan = secure_marts(marts, scopes, "role_japan")
+    counts = {r[0]: r[1] for r in row_count_report(japan).collect()}
+    assert counts == {"dim_passengers": 7, "dim_airports": 1, "fact_flights": 2}
+    admin = {r[0]: r[1] for r in row_count_report(secure_marts(marts, scopes, "SYSADMIN")).collect()}
+    assert admin == {"dim_passengers": 7, "dim_airports": 5, "fact_flights": 8}
+    nobody = {r[0]: r[1] for r in row_count_report(secure_marts(marts, scopes, None)).collect()}
+    assert nobody["dim_airports"] == 0 and nobody["fact_flights"] == 0
