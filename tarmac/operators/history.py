@@ -11,10 +11,11 @@ these values. Building history:
 4. Each remaining record opens a version valid over [changed_at, next changed_at);
    the last one is open (``_valid_to`` null) and current.
 
-The ordering steps use windows partitioned by the key (``lag`` / ``lead``), so each
-key's records meet in one task. Point-in-time lookups (``as_of_join``) avoid pairing
-every fact row with every version: both sides are unioned, sorted by key and time,
-and each fact row takes the last version seen before it.
+The ordering steps (previous record, next version) use two levels of windows: per
+(key, time bucket), then per key over one summary row per bucket, so a key holding a
+large share of all records is still spread over many tasks. Point-in-time lookups
+(``as_of_join``) avoid pairing every fact row with every version: both sides are
+unioned, sorted by key and time, and each fact row takes the last version before it.
 """
 
 from __future__ import annotations
@@ -55,17 +56,57 @@ def split_conflicts(records: DataFrame, spec: HistorySpec) -> tuple[DataFrame, D
     return clean, conflicts
 
 
-def versions_from_records(clean: DataFrame, spec: HistorySpec) -> DataFrame:
+def _bucket(t: str | Column, width: str) -> Column:
+    """The time bucket that splits one key's rows across tasks."""
+    return F.date_trunc(width, F.col(t) if isinstance(t, str) else t)
+
+
+def neighbours(df: DataFrame, key: str, t: str, cols: Sequence[str], width: str = "hour") -> DataFrame:
+    """``df`` with the previous row's ``cols`` (``__prev_<c>``, ``__has_prev``) and the next
+    row's time (``__next_t``), in ``t`` order within ``key`` (times unique per key).
+
+    Two levels of windows, so no task ever holds all rows of one key: a window per
+    (key, time bucket) finds neighbours inside the bucket, and a window per key over a
+    one-row-per-bucket summary supplies the neighbours across bucket boundaries.
+    """
+    d = df.withColumn("__b", _bucket(t, width))
+    w1 = Window.partitionBy(key, "__b").orderBy(t)
+    local = d.select(
+        *d.columns,
+        *[F.lag(c).over(w1).alias(f"__lp_{c}") for c in cols],
+        F.lead(t).over(w1).alias("__ln_t"),
+        (F.row_number().over(w1) == 1).alias("__first_in_b"),
+    )
+    summary = d.groupBy(key, "__b").agg(
+        F.max(F.struct(F.col(t).alias("__t"), *[F.col(c) for c in cols])).alias("__last"),
+        F.min(t).alias("__first_t"),
+    )
+    w2 = Window.partitionBy(key).orderBy("__b")
+    across = summary.select(
+        key, "__b", F.lag("__last").over(w2).alias("__prev_last"), F.lead("__first_t").over(w2).alias("__next_first")
+    )
+    joined = local.join(across, [key, "__b"])
+    first = F.col("__first_in_b")
+    return joined.select(
+        *df.columns,
+        *[F.when(first, F.col(f"__prev_last.{c}")).otherwise(F.col(f"__lp_{c}")).alias(f"__prev_{c}") for c in cols],
+        F.when(first, F.col("__prev_last").isNotNull()).otherwise(F.lit(True)).alias("__has_prev"),
+        F.coalesce(F.col("__ln_t"), F.col("__next_first")).alias("__next_t"),
+    )
+
+
+def versions_from_records(clean: DataFrame, spec: HistorySpec, width: str = "hour") -> DataFrame:
     """Versions (key, tracked..., _valid_from, _valid_to, _is_current) from conflict-free records."""
-    w = Window.partitionBy(spec.key).orderBy(spec.changed_at)
-    prev = [F.lag(c).over(w) for c in spec.tracked]
-    first = F.lag(spec.changed_at).over(w).isNull()
-    changed = first | null_safe_differs([F.col(c) for c in spec.tracked], prev)
-    kept = clean.withColumn("__keep", changed).filter("__keep").drop("__keep")
-    return kept.select(
+    with_prev = neighbours(clean, spec.key, spec.changed_at, spec.tracked, width)
+    changed = ~F.col("__has_prev") | null_safe_differs(
+        [F.col(c) for c in spec.tracked], [F.col(f"__prev_{c}") for c in spec.tracked]
+    )
+    kept = with_prev.filter(changed).select(spec.key, *spec.tracked, spec.changed_at)
+    with_next = neighbours(kept, spec.key, spec.changed_at, [], width)
+    return with_next.select(
         spec.key, *spec.tracked,
         F.col(spec.changed_at).alias("_valid_from"),
-        F.lead(spec.changed_at).over(w).alias("_valid_to"),
+        F.col("__next_t").alias("_valid_to"),
     ).withColumn("_is_current", F.col("_valid_to").isNull())
 
 
@@ -89,39 +130,44 @@ def expire(history: DataFrame, now: dt.datetime, days: int = 30) -> DataFrame:
 
 
 def as_of_join(
-    facts: DataFrame, fact_time: Column, history: DataFrame, key: str, carried: Sequence[str]
+    facts: DataFrame, fact_time: Column, history: DataFrame, key: str, carried: Sequence[str], width: str = "day"
 ) -> DataFrame:
     """Each fact row with the ``carried`` columns of the version valid at its time.
 
     Facts and versions are unioned and ordered by (key, time, versions first); every
     fact row takes the last version at or before it. Rows before the first version,
     or after a closed last version, get nulls. No fact row is paired with more than
-    one version, so the cost is one sort, whatever the number of versions per key.
+    one version.
+
+    The ordering is split by time bucket: a window per (key, bucket) carries versions
+    forward inside the bucket, and a window per key over one summary row per bucket
+    carries the last version of earlier buckets in. A key with a huge share of the
+    facts is thus spread over as many tasks as it has buckets.
     """
     fact_cols = facts.columns
-    f = facts.select(
-        *fact_cols, fact_time.alias("__t"), F.lit(1).alias("__side"),
-        *[F.lit(None).cast(t).alias(f"__v_{c}") for c, t in history.select(*carried, "_valid_to").dtypes],
-    )
+    ver_cols = [*carried, "_valid_to"]
+    f = facts.select(*fact_cols, fact_time.alias("__t"), F.lit(1).alias("__side"),
+                     F.lit(None).cast(history.select(
+                         F.struct(*[F.col(c).alias(f"v_{c}") for c in ver_cols])).schema[0].dataType).alias("__ver"))
     v = history.select(
         *[F.lit(None).cast(t).alias(c) for c, t in facts.dtypes if c != key],
         F.col(key), F.col("_valid_from").alias("__t"), F.lit(0).alias("__side"),
-        *[F.col(c).alias(f"__v_{c}") for c in carried], F.col("_valid_to").alias("__v__valid_to"),
+        F.struct(*[F.col(c).alias(f"v_{c}") for c in ver_cols]).alias("__ver"),
     ).select(*f.columns)
-    both = f.unionByName(v)
-    w = (Window.partitionBy(key).orderBy("__t", "__side")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    filled = both.select(
-        *fact_cols, "__t", "__side",
-        F.last(F.when(F.col("__side") == 0, F.struct(*[F.col(f"__v_{c}") for c in [*carried, "_valid_to"]])),
-               ignorenulls=True).over(w).alias("__ver"),
-    ).filter(F.col("__side") == 1)
-    valid = F.col("__ver").isNotNull() & (
-        F.col("__ver.__v__valid_to").isNull() | (F.col("__t") < F.col("__ver.__v__valid_to"))
-    )
-    return filled.select(
-        *fact_cols, *[F.when(valid, F.col(f"__ver.__v_{c}")).alias(c) for c in carried]
+    both = f.unionByName(v).withColumn("__b", _bucket("__t", width))
+    w1 = (Window.partitionBy(key, "__b").orderBy("__t", "__side")
+          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = both.select(*both.columns, F.last("__ver", ignorenulls=True).over(w1).alias("__local"))
+    summary = both.groupBy(key, "__b").agg(
+        F.max(F.when(F.col("__side") == 0, F.struct(F.col("__t").alias("t"), F.col("__ver").alias("ver"))))
+        .alias("__bucket_last")
     )
+    w2 = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(key, "__b", F.last("__bucket_last.ver", ignorenulls=True).over(w2).alias("__carry"))
+    facts_only = local.filter(F.col("__side") == 1).join(carry, [key, "__b"])
+    ver = F.coalesce(F.col("__local"), F.col("__carry"))
+    valid = ver.isNotNull() & (ver["v__valid_to"].isNull() | (F.col("__t") < ver["v__valid_to"]))
+    return facts_only.select(*fact_cols, *[F.when(valid, ver[f"v_{c}"]).alias(c) for c in carried])
 
 
 def merge_batch(

@@ -41,3 +41,21 @@ def test_expire_keeps_open_and_recent_versions(spark, scale):
     expected = [r for r in duckdb_rows(statement("passenger_versions"), folder)
                 if r[7] is None or r[7] >= dt.datetime(2024, 6, 1)]
     assert_same_rows([tuple(r)[1:] for r in got], expected)
+
+
+@pytest.mark.parametrize("width", ["minute", "day", "year"])
+def test_bucket_width_does_not_change_versions_or_lookups(spark, width):
+    from tarmac.operators import history as hist
+    from tarmac.plans.staging import staged_flights
+    from tarmac.sources.tables import flight_records, passenger_changes
+
+    folder = data_dir("sf0.01")
+    clean, _ = hist.split_conflicts(passenger_changes(spark, folder), history.SPEC)
+    reference = hist.versions_from_records(clean, history.SPEC, width="hour")
+    other = hist.versions_from_records(clean, history.SPEC, width=width)
+    assert sorted(map(tuple, reference.collect()), key=str) == sorted(map(tuple, other.collect()), key=str)
+    flights = staged_flights(flight_records(spark, folder)).select("passenger_id", "departure_date")
+    at = F.col("departure_date").cast("timestamp_ntz")
+    a = hist.as_of_join(flights, at, reference, "passenger_id", ["first_name", "_valid_from"], width="day")
+    b = hist.as_of_join(flights, at, reference, "passenger_id", ["first_name", "_valid_from"], width=width)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
