@@ -8,7 +8,7 @@ the cleaned text, so 'on time' and 'On Time' differ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import count_if, exact_pct
@@ -102,22 +102,21 @@ def pilot_on_time_ranking(fact: DataFrame, min_flights: int = 100) -> DataFrame:
     """Pilots with at least ``min_flights`` flights, ranked by on-time share.
 
     Standard competition ranking: equal shares share a rank and the next rank skips.
-    The rank is computed without a single-partition window: each pilot's rank is one
-    plus the number of pilots with a strictly higher share, counted from a histogram
-    of shares (at most 1001 distinct values, since shares have one decimal place).
+    Each pilot's rank is one plus the number of pilots with a strictly higher share,
+    counted from a histogram of shares rather than a single-partition window.
     """
     stats = _pilot_stats(fact).filter(F.col("flights") >= min_flights)
-    hist = stats.groupBy("on_time_pct").agg(F.count(F.lit(1)).alias("__n"))
-    # Pilots strictly above each share: a running sum over at most 1001 histogram rows.
-    above = hist.select(
-        "on_time_pct",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(F.col("on_time_pct").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__above"),
-    )
-    return stats.join(F.broadcast(above), "on_time_pct").select(
-        "pilot_name", "flights", "on_time", "on_time_pct", (F.col("__above") + 1).cast("bigint").alias("rank")
+    # Shares have one decimal place, so there are at most 1001 distinct values: the
+    # histogram is read on the driver and each share's rank broadcast back.
+    hist = stats.groupBy("on_time_pct").agg(F.count(F.lit(1)).alias("n")).collect()
+    ranks, above = [], 0
+    for row in sorted(hist, key=lambda r: -r["on_time_pct"]):
+        ranks.append((float(row["on_time_pct"]), above + 1))
+        above += int(row["n"])
+    spark = fact.sparkSession
+    rank_df = spark.createDataFrame(ranks or [(0.0, 0)], "on_time_pct double, rank bigint")
+    return stats.join(F.broadcast(rank_df), "on_time_pct").select(
+        "pilot_name", "flights", "on_time", "on_time_pct", "rank"
     )
 
 
