@@ -9,6 +9,7 @@ FAILED rows with the error message before the error is raised again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -117,8 +118,15 @@ def load_marts(wh: Warehouse, raw: DataFrame) -> LoadResult:
     spark = wh.spark
     start = now()
     try:
-        dim_p = wh.write_version(star.passenger_dimension(staged_passengers(raw), start), "marts", "dim_passengers")
-        dim_a = wh.write_version(star.airport_dimension(staged_airports(raw)), "marts", "dim_airports")
+        # The two dimensions are independent: their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            pending_p = pool.submit(
+                wh.write_version, star.passenger_dimension(staged_passengers(raw), start), "marts", "dim_passengers"
+            )
+            pending_a = pool.submit(
+                wh.write_version, star.airport_dimension(staged_airports(raw)), "marts", "dim_airports"
+            )
+            dim_p, dim_a = pending_p.result(), pending_a.result()
         fact = star.flight_fact(
             staged_flights(raw), spark.read.parquet(dim_p.path), spark.read.parquet(dim_a.path), start
         )

@@ -54,6 +54,24 @@ def require_not_null(df: DataFrame, columns: Sequence[str], table: str) -> DataF
     return df.withColumns(checks)
 
 
+def align_to_schema(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Shape ``df`` as a row of a table with ``schema`` before inserting it.
+
+    Columns present in ``df`` are kept (cast to the table's type; an explicit null stays
+    null); absent columns take their default expression, or null when none is given.
+    """
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        elif field.name in defaults:
+            cols.append(defaults[field.name].cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
 @dataclass
 class WrittenVersion:
     layer: str
@@ -136,6 +154,10 @@ class Warehouse:
         return self.spark.read.parquet(version.path)
 
     # ---- load log ---------------------------------------------------------------
+    def etl_log_in_start_order(self) -> DataFrame:
+        """The load log as the pipelines leave it, read back in start order."""
+        return self.etl_log().orderBy(F.col("started_at").asc(), F.col("log_id").asc())
+
     def _log_path(self) -> str:
         return f"{self.root}/audit/etl_log"
 

@@ -190,3 +190,15 @@ def test_secure_marts_filter_airports_and_carry_to_fact(spark, warehouse):
     assert admin == {"dim_passengers": 7, "dim_airports": 5, "fact_flights": 8}
     nobody = {r[0]: r[1] for r in row_count_report(secure_marts(marts, scopes, None)).collect()}
     assert nobody["dim_airports"] == 0 and nobody["fact_flights"] == 0
+
+
+def test_align_to_schema_defaults_only_absent_columns(spark):
+    from pyspark.sql import types as T
+
+    from tarmac.warehouse import align_to_schema
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("flag", T.BooleanType()),
+                           T.StructField("note", T.StringType())])
+    df = spark.createDataFrame([(1, None)], "k int, note string")
+    row = align_to_schema(df, schema, {"flag": F.lit(True), "note": F.lit("default")}).first()
+    assert tuple(row) == (1, True, None)
