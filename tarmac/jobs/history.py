@@ -102,6 +102,13 @@ def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: li
     if current is None:
         current = wh.write_version(empty, "marts", "dim_passengers_state", ["_kind"])
         wh.publish([current])
+    # Batches up to the last one published are done: a restart resumes after it, and
+    # asking for the last batch again changes nothing.
+    batches = list(batches)
+    done = wh.current("marts", "dim_passengers_state_progress")
+    if done is not None and batches:
+        last = _batch_value(spark.read.parquet(done.path).collect()[0]["batch"], batches[0])
+        batches = [b for b in batches if b > last]
     key_base = None
     for b in batches:
         state = spark.read.schema(empty.schema).parquet(current.path)
@@ -117,7 +124,20 @@ def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: li
         current, metrics = wh.write_version_with(
             frame, "marts", "dim_passengers_state", {"max_key": F.max(SPEC.surrogate)}, ["_kind"])
         key_base = max(key_base, metrics["max_key"] or 0)
-        wh.publish([current])
+        progress = wh.write_version(
+            spark.createDataFrame([(_batch_text(b),)], "batch string"), "marts", "dim_passengers_state_progress")
+        wh.publish([current, progress])
+
+
+def _batch_text(b) -> str:
+    return b.isoformat() if isinstance(b, dt.date) else str(b)
+
+
+def _batch_value(text: str, like):
+    """The stored batch value, in the type of the batches being replayed."""
+    if isinstance(like, dt.date):
+        return dt.date.fromisoformat(text)
+    return type(like)(text)
 
 
 def arrival_waves(changes: DataFrame) -> DataFrame:

@@ -83,3 +83,14 @@ def test_replay_query_equals_full_build(spark, scale):
     keys = [r["passenger_key"] for r in got]
     assert len(set(keys)) == len(keys) and all(k > 0 for k in keys)
     assert_same_rows([tuple(r)[1:] for r in got], duckdb_rows(statement("passenger_versions"), folder))
+
+
+def test_restarted_replay_resumes_after_the_last_published_batch(spark):
+    changes = spark.createDataFrame(RECORDS, SCHEMA).withColumn("__day", F.to_date("received_at"))
+    days = [r[0] for r in changes.select("__day").distinct().orderBy("__day").collect()]
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-") + "/w")
+    history.replay_passenger_history(wh, changes, "__day", days[:3])
+    # A restart asks for every batch again: the first three are skipped, not re-merged.
+    history.replay_passenger_history(wh, changes, "__day", days)
+    full, _ = hist.build_history(changes.drop("__day"), history.SPEC)
+    assert versions_without_keys(history.stored_history(wh)) == versions_without_keys(full)
