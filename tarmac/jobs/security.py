@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import count_if
 from tarmac.jobs.flights import load_marts_into, new_warehouse
-from tarmac.operators.security import RowPolicy, role_array, visible_rows
+from tarmac.operators.quality import row_count_report
+from tarmac.operators.security import RowPolicy, role_array, secure_marts, visible_rows
 from tarmac.plans import reports, star
 from tarmac.plans.staging import staged_airports, staged_flights, staged_passengers
 from tarmac.schemas import DIM_AIRPORTS
@@ -130,3 +131,15 @@ def policy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("boolean").alias("protected"),
     )
     return tables.unionByName(dangling).unionByName(unbound)
+
+
+def secure_mart_counts(spark: SparkSession, data_dir: str, role: str | None = "ROLE_JAPAN") -> DataFrame:
+    """Row counts of the three marts as ``role`` sees them through the secure marts.
+
+    The marts are loaded once; the airport policy filters the airport dimension and is
+    carried to the fact by a semi-join on the airport key, so the counts show exactly
+    what any query made through the library would see.
+    """
+    wh, _ = load_marts_into(spark, data_dir)
+    marts = {t: wh.read("marts", t) for t in ("dim_passengers", "dim_airports", "fact_flights")}
+    return row_count_report(secure_marts(marts, role_scopes(spark, data_dir), role))

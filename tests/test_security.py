@@ -11,7 +11,7 @@ from tarmac.operators.security import RowPolicy, visible_rows, visible_rows_by_j
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 JOBS = ["on_time_report_for_role", "visibility_by_role", "verify_row_security", "active_policy_audit",
-        "policy_coverage"]
+        "policy_coverage", "secure_mart_counts"]
 ORDERED = {"on_time_report_for_role"}
 
 
@@ -24,6 +24,7 @@ def test_job_matches_duckdb(spark, name, scale):
 
 
 def scopes(spark):
+    # Grants made up for the test, including a lower-case code that must not match.
     return spark.createDataFrame(
         [("ROLE_JAPAN", "ASIA", False), ("ROLE_USA", "NAM", False), ("ACCOUNTADMIN", None, True)],
         "role_name string, continent_code string, all_continents boolean",
