@@ -27,24 +27,29 @@ def access_log_report(spark: SparkSession, data_dir: str, now: dt.datetime = AUD
 
 
 def access_by_role_summary(spark: SparkSession, data_dir: str, now: dt.datetime = AUDIT_NOW) -> DataFrame:
+    """Per stored role name: warehouse queries in the audit window, successes, failures, users and bytes scanned."""
     queries = audit.warehouse_queries(query_history(spark, data_dir), WAREHOUSE_DATABASE, now, AUDIT_DAYS)
     return audit.access_by_role(queries)
 
 
 def top_scanning_users(spark: SparkSession, data_dir: str, now: dt.datetime = AUDIT_NOW) -> DataFrame:
+    """The ten users who scanned most bytes in successful warehouse queries of the audit window."""
     return audit.top_scanners(_successful(spark, data_dir, now))
 
 
 def unscoped_role_queries(spark: SparkSession, data_dir: str, now: dt.datetime = AUDIT_NOW) -> DataFrame:
+    """Warehouse queries of the audit window run under roles the row policy does not know."""
     queries = audit.warehouse_queries(query_history(spark, data_dir), WAREHOUSE_DATABASE, now, AUDIT_DAYS)
     return audit.unscoped_roles(queries, role_scopes(spark, data_dir))
 
 
 def failed_query_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed queries (any database) per day and user, with the number of databases touched."""
     return audit.failed_queries_by_day(query_history(spark, data_dir))
 
 
 def table_access_counts(spark: SparkSession, data_dir: str, now: dt.datetime = AUDIT_NOW) -> DataFrame:
+    """Successful reads per normalised (schema, table) in the audit window: queries, users, roles, last access."""
     return audit.table_access(_successful(spark, data_dir, now))
 
 
@@ -65,12 +70,15 @@ def approx_distinct_passengers_by_airport(spark: SparkSession, data_dir: str) ->
 
 
 def load_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pipeline and table: runs, failures, rows loaded by successful runs and durations."""
     return audit.load_duration_stats(load_log(spark, data_dir))
 
 
 def failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed load steps with their error messages, most recent first."""
     return audit.failed_loads(load_log(spark, data_dir))
 
 
 def load_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each successful load against the previous one of the same table, flagging drops below half."""
     return audit.load_volume_changes(load_log(spark, data_dir))

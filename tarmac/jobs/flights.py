@@ -31,19 +31,23 @@ def _weighted(spark: SparkSession, data_dir: str, **cols) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """A new, empty warehouse below the session's checkpoint folder, one per job run."""
     return Warehouse.create(spark, fresh_folder(spark, "warehouse"))
 
 
 # ---- staging -------------------------------------------------------------------
 def staged_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned passenger records of the raw rows."""
     return stage_passengers(_raw(spark, data_dir))
 
 
 def staged_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned airport records of the raw rows."""
     return stage_airports(_raw(spark, data_dir))
 
 
 def staged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned flight records with a passenger and a valid departure date, repeats kept."""
     return stage_flights(_raw(spark, data_dir))
 
 
@@ -56,12 +60,14 @@ def passenger_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the airport dimension (replacing any earlier version) and read it back."""
     wh = new_warehouse(spark)
     wh.replace(star.airport_dimension(stage_airports(_raw(spark, data_dir))), "marts", "dim_airports")
     return wh.read("marts", "dim_airports")
 
 
 def load_marts_into(spark: SparkSession, data_dir: str) -> tuple[Warehouse, loads.LoadResult]:
+    """Reload the marts from the raw rows into a new warehouse; return it and the load result."""
     wh = new_warehouse(spark)
     return wh, loads.load_marts(wh, _raw(spark, data_dir))
 
@@ -110,42 +116,51 @@ def on_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flights_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per flight status as written, so spelling variants show next to real outcomes."""
     return reports.flights_by_status(_weighted(spark, data_dir, flight_cols=["flight_status"]))
 
 
 def delay_rate_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay and cancellation counts and shares per destination continent."""
     fact = _weighted(spark, data_dir, flight_cols=["flight_status"], airport_cols=["continent_code"])
     return reports.delay_rate_by_continent(fact)
 
 
 def monthly_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights, on-time flights and the on-time share per departure month."""
     fact = _weighted(spark, data_dir, flight_cols=["departure_date", "flight_status"])
     return reports.monthly_on_time_trend(fact)
 
 
 def on_time_by_ticket_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time and delayed counts and the on-time share per ticket type."""
     return reports.on_time_by_ticket_type(_weighted(spark, data_dir, flight_cols=["ticket_type", "flight_status"]))
 
 
 def busiest_pilots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pilots with most flights and their on-time share."""
     return reports.busiest_pilots(_weighted(spark, data_dir, flight_cols=["pilot_name", "flight_status"]))
 
 
 def pilot_on_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pilots with at least 100 flights, ranked by on-time share (competition ranking)."""
     return reports.pilot_on_time_ranking(_weighted(spark, data_dir, flight_cols=["pilot_name", "flight_status"]))
 
 
 def frequent_flyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty passenger ids with most flights, the airports they used and their date span."""
     fact = _weighted(spark, data_dir, flight_cols=["passenger_id", "arrival_airport_code", "departure_date"])
     return reports.frequent_flyers(fact.withColumnRenamed("arrival_airport_code", "airport_code"))
 
 
 def country_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and distinct passengers per continent and country, with continent subtotals and a total."""
     fact = _weighted(spark, data_dir, flight_cols=["passenger_id"], airport_cols=["continent_code", "country_code"])
     return reports.country_flight_counts(fact)
 
 
 def nationality_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per passenger nationality and destination continent."""
     fact = _weighted(spark, data_dir, passenger_cols=["nationality"], airport_cols=["continent_code"])
     return reports.nationality_destination_matrix(fact)
 

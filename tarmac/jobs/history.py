@@ -161,11 +161,13 @@ def stored_history(wh) -> DataFrame:
 
 
 def stored_conflicts(wh) -> DataFrame:
+    """The conflicting change records set aside by the replayed history."""
     return (wh.read("marts", "dim_passengers_state").filter(F.col("_kind") == "conflict")
             .select("change_id", "passenger_id", *PASSENGER_TRACKED, "changed_at", "received_at"))
 
 
 def versions_schema(changes: DataFrame):
+    """The schema of the versioned passenger dimension built from ``changes``."""
     versions = hist.versions_from_records(changes.select("passenger_id", *PASSENGER_TRACKED, "changed_at"), SPEC)
     return versions.withColumn(SPEC.surrogate, F.lit(0).cast("bigint")).select(*DIM_PASSENGERS).schema
 

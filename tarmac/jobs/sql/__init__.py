@@ -90,10 +90,12 @@ passenger_versions AS (
 
 
 def body(name: str) -> str:
+    """The SELECT body of the named statement file."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
 def available() -> list[str]:
+    """Names of the statement files."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 

@@ -28,6 +28,7 @@ MAX_COMPILED_GRANTS = 10_000
 
 
 def normalise_role(role: str | None) -> str | None:
+    """A role name as the policy looks it up: trimmed and upper-cased."""
     return role.strip().upper() if role is not None else None
 
 

@@ -19,6 +19,7 @@ FAILED_STATUSES = ("FAIL", "INCIDENT")
 
 
 def in_window(now: dt.datetime, days: int = 30, column: str = "start_time") -> Column:
+    """True for rows whose ``column`` lies at or after ``now - days`` (no upper bound)."""
     return F.col(column) >= ts_literal(now - dt.timedelta(days=days))
 
 
@@ -38,6 +39,7 @@ def access_log(history: DataFrame, database: str, now: dt.datetime, days: int =
 
 
 def access_by_role(queries: DataFrame) -> DataFrame:
+    """Per role name as stored: queries, successes, failures, distinct users, bytes scanned."""
     return queries.groupBy("role_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("queries"),
         count_if(F.col("execution_status") == "SUCCESS").alias("succeeded"),
@@ -48,6 +50,7 @@ def access_by_role(queries: DataFrame) -> DataFrame:
 
 
 def top_scanners(successful: DataFrame, k: int = 10) -> DataFrame:
+    """The k users with most bytes scanned (ties by name), with query count and longest run."""
     return (
         successful.groupBy("user_name")
         .agg(
@@ -77,6 +80,7 @@ def unscoped_roles(queries: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def failed_queries_by_day(history: DataFrame) -> DataFrame:
+    """Failed queries per calendar day of start and user, with distinct databases."""
     return (
         history.filter(F.col("execution_status").isin(*FAILED_STATUSES))
         .groupBy(F.to_date("start_time").alias("day"), "user_name")
@@ -126,6 +130,7 @@ def latency_quantiles(successful: DataFrame, accuracy: int = 10_000) -> DataFram
 
 # ---- load log ---------------------------------------------------------------------
 def load_duration_stats(log: DataFrame) -> DataFrame:
+    """Per (pipeline, table): runs, failures, rows of successful runs, mean and longest duration."""
     ok = F.col("status") == "SUCCESS"
     return log.groupBy("pipeline_name", "table_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("runs"),
@@ -138,6 +143,7 @@ def load_duration_stats(log: DataFrame) -> DataFrame:
 
 
 def failed_loads(log: DataFrame) -> DataFrame:
+    """FAILED load-log rows, newest first, ties by log id."""
     return (
         log.filter(F.col("status") == "FAILED")
         .select("log_id", "pipeline_name", "layer", "table_name", "error_message", "started_at", "finished_at")

@@ -51,6 +51,7 @@ def delay_pipeline(features: Sequence[str] = DELAY_FEATURES, reg: float = 0.01,
 
 
 def fit_delay_model(training: DataFrame, **params) -> PipelineModel:
+    """Fit the delay pipeline on a training frame from ``delay_training_frame``."""
     return delay_pipeline(**params).fit(training)
 
 

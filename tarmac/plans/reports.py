@@ -56,6 +56,7 @@ def flights_by_status(fact: DataFrame) -> DataFrame:
 
 
 def delay_rate_by_continent(fact: DataFrame) -> DataFrame:
+    """Per continent code (null its own group): flights, delayed and cancelled counts and shares."""
     agg = fact.groupBy("continent_code").agg(
         _rows().alias("flights"),
         _status_rows(DELAYED).alias("delayed"),
@@ -78,6 +79,7 @@ def monthly_on_time_trend(fact: DataFrame) -> DataFrame:
 
 
 def on_time_by_ticket_type(fact: DataFrame) -> DataFrame:
+    """Per ticket type: flights, on-time and delayed counts and the on-time share."""
     agg = fact.groupBy("ticket_type").agg(
         _rows().alias("flights"), _status_rows(ON_TIME).alias("on_time"), _status_rows(DELAYED).alias("delayed")
     )
@@ -161,4 +163,5 @@ def country_flight_counts(fact: DataFrame) -> DataFrame:
 
 
 def nationality_destination_matrix(fact: DataFrame) -> DataFrame:
+    """Fact rows per (passenger nationality, airport continent code)."""
     return fact.groupBy("nationality", "continent_code").agg(_rows().alias("flights"))
