@@ -102,12 +102,11 @@ def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: li
     if current is None:
         current = wh.write_version(empty, "marts", "dim_passengers_state", ["_kind"])
         wh.publish([current])
-    # Batches up to the last one published are done: a restart resumes after it, and
-    # asking for the last batch again changes nothing.
+    # Batches up to the one noted in the last commit are done: a restart resumes after
+    # it, and asking for the last batch again changes nothing.
     batches = list(batches)
-    done = wh.current("marts", "dim_passengers_state_progress")
-    if done is not None and batches:
-        last = _batch_value(spark.read.parquet(done.path).collect()[0]["batch"], batches[0])
+    if current.note is not None and batches:
+        last = _batch_value(current.note, batches[0])
         batches = [b for b in batches if b > last]
     key_base = None
     for b in batches:
@@ -124,9 +123,8 @@ def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: li
         current, metrics = wh.write_version_with(
             frame, "marts", "dim_passengers_state", {"max_key": F.max(SPEC.surrogate)}, ["_kind"])
         key_base = max(key_base, metrics["max_key"] or 0)
-        progress = wh.write_version(
-            spark.createDataFrame([(_batch_text(b),)], "batch string"), "marts", "dim_passengers_state_progress")
-        wh.publish([current, progress])
+        current.note = _batch_text(b)
+        wh.publish([current])
 
 
 def _batch_text(b) -> str:

@@ -32,6 +32,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version_path", T.StringType()),
     T.StructField("row_count", T.LongType()),
+    T.StructField("note", T.StringType()),
 ])
 
 
@@ -78,6 +79,7 @@ class WrittenVersion:
     table: str
     path: str
     rows: int
+    note: str | None = None
 
 
 class Warehouse:
@@ -100,34 +102,42 @@ class Warehouse:
     def _commits_path(self) -> str:
         return f"{self.root}/catalog/commits"
 
+    def _write(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]) -> str:
+        path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return path
+
     def write_version(self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str] = ()) -> WrittenVersion:
         """Write ``df`` as a new, not yet visible version and count its rows.
 
         The count reads the written files with no columns, so Parquet answers it from
         row-group metadata without decoding any data.
         """
-        path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        path = self._write(df, layer, table, partition_by)
         rows = self.spark.read.schema(df.schema).parquet(path).count()
         return WrittenVersion(layer, table, path, int(rows))
 
     def write_version_with(
         self, df: DataFrame, layer: str, table: str, metrics: dict[str, Column], partition_by: Sequence[str] = ()
     ) -> tuple[WrittenVersion, dict]:
-        """``write_version`` that also returns aggregate ``metrics`` of the written rows."""
-        version = self.write_version(df, layer, table, partition_by)
-        written = self.spark.read.schema(df.schema).parquet(version.path)
-        values = written.agg(*[m.alias(k) for k, m in metrics.items()]).collect()[0]
-        return version, {k: values[k] for k in metrics}
+        """``write_version`` that also returns aggregate ``metrics`` of the written rows (one read)."""
+        path = self._write(df, layer, table, partition_by)
+        written = self.spark.read.schema(df.schema).parquet(path)
+        values = written.agg(F.count(F.lit(1)).alias("__rows"), *[m.alias(k) for k, m in metrics.items()]).collect()[0]
+        return WrittenVersion(layer, table, path, int(values["__rows"])), {k: values[k] for k in metrics}
 
     def publish(self, versions: Sequence[WrittenVersion], at: dt.datetime | None = None) -> None:
-        """Make all ``versions`` current at once: one append of one small file."""
+        """Make all ``versions`` current at once: one append of one small file.
+
+        A version's ``note`` (for example, how far a replay has got) is stored in the
+        same commit row, so it becomes visible exactly with the data it describes.
+        """
         commit_id = uuid.uuid4().hex
         at = at or now()
-        rows = [(commit_id, at, v.layer, v.table, v.path, v.rows) for v in versions]
+        rows = [(commit_id, at, v.layer, v.table, v.path, v.rows, v.note) for v in versions]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._commits_path()))
 
@@ -142,10 +152,10 @@ class Warehouse:
         commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path())
         row = (commits.filter((F.col("layer") == layer) & (F.col("table_name") == table))
                .orderBy(F.col("committed_at").desc(), F.col("commit_id").desc())
-               .select("version_path", "row_count").limit(1).collect())
+               .select("version_path", "row_count", "note").limit(1).collect())
         if not row:
             return None
-        return WrittenVersion(layer, table, row[0]["version_path"], int(row[0]["row_count"]))
+        return WrittenVersion(layer, table, row[0]["version_path"], int(row[0]["row_count"]), row[0]["note"])
 
     def read(self, layer: str, table: str) -> DataFrame:
         version = self.current(layer, table)
