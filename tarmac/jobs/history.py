@@ -173,11 +173,12 @@ def versions_schema(changes: DataFrame):
 def passenger_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change records by arrival day into the history; return the result.
 
-    The records are tagged with arrival waves and written once (so every batch reads
-    a stable input), then merged wave by wave.
+    Copies of a record are dropped once, the records are tagged with arrival waves and
+    written (so every batch reads a stable input), then merged wave by wave.
     """
     wh = new_warehouse(spark)
-    tagged = wh.replace(arrival_waves(passenger_changes(spark, data_dir)), "staging", "passenger_changes_waves")
+    records = passenger_changes(spark, data_dir).dropDuplicates([SPEC.record_id])
+    tagged = wh.replace(arrival_waves(records), "staging", "passenger_changes_waves")
     changes = spark.read.parquet(tagged.path)
     waves = changes.agg(F.max("__wave")).collect()[0][0] or 0
     replay_passenger_history(wh, changes, "__wave", list(range(1, waves + 1)))

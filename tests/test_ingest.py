@@ -202,3 +202,16 @@ def test_align_to_schema_defaults_only_absent_columns(spark):
     df = spark.createDataFrame([(1, None)], "k int, note string")
     row = align_to_schema(df, schema, {"flag": F.lit(True), "note": F.lit("default")}).first()
     assert tuple(row) == (1, True, None)
+
+
+def test_null_in_required_column_fails_the_write_and_keeps_published_marts(spark, warehouse):
+    loads.load_raw(warehouse, lines_frame(spark, {"land/a.csv": EDGE_FILE}), COMMA)
+    loads.load_marts(warehouse, warehouse.read("raw", loads.RAW_TABLE))
+    before = warehouse.current("marts", "dim_passengers").path
+    # A staged passenger without an id, made up for the test, bypassing staging's filter.
+    bad = spark.createDataFrame([(None, "A", "B", "F", 1, "X")],
+                                "passenger_id string, first_name string, last_name string, gender string, "
+                                "age long, nationality string")
+    with pytest.raises(Exception, match="passenger_id"):
+        warehouse.replace(star.passenger_dimension(bad, loads.now()), "marts", "dim_passengers")
+    assert warehouse.current("marts", "dim_passengers").path == before
