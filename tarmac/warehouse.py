@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,10 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def _write_empty(spark: SparkSession, schema: T.StructType, path: str) -> None:
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+
+
 def now() -> dt.datetime:
     """Wall-clock time without zone, microsecond precision."""
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)
@@ -94,8 +99,11 @@ class Warehouse:
     def create(cls, spark: SparkSession, root: str) -> Warehouse:
         """Start a new warehouse at an unused ``root``: empty commit log and load log."""
         wh = cls(spark, root)
-        spark.createDataFrame([], _COMMIT_SCHEMA).write.mode("errorifexists").parquet(wh._commits_path())
-        spark.createDataFrame([], ETL_LOG_SCHEMA).write.mode("errorifexists").parquet(wh._log_path())
+        empty = [(_COMMIT_SCHEMA, wh._commits_path()), (ETL_LOG_SCHEMA, wh._log_path())]
+        # The two tables are independent; their (small) write jobs run side by side.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for done in [pool.submit(_write_empty, spark, schema, path) for schema, path in empty]:
+                done.result()
         return wh
 
     # ---- versions and commits -------------------------------------------------
