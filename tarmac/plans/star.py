@@ -56,7 +56,7 @@ def flight_fact(
 
     Both joins are inner equi-joins. The passenger dimension grows with the data and is
     shuffle-joined (AQE splits a skewed passenger partition); the airport dimension is
-    a fixed-size reference table that the planner broadcasts once its measured size
+    a fixed-size lookup table that the planner broadcasts once its measured size
     is under the broadcast threshold.
     """
     f = staged_flights.alias("f")

@@ -51,11 +51,11 @@ def test_bucket_width_does_not_change_versions_or_lookups(spark, width):
 
     folder = data_dir("sf0.01")
     clean, _ = hist.split_conflicts(passenger_changes(spark, folder), history.SPEC)
-    reference = hist.versions_from_records(clean, history.SPEC, width="hour")
+    hourly = hist.versions_from_records(clean, history.SPEC, width="hour")
     other = hist.versions_from_records(clean, history.SPEC, width=width)
-    assert sorted(map(tuple, reference.collect()), key=str) == sorted(map(tuple, other.collect()), key=str)
+    assert sorted(map(tuple, hourly.collect()), key=str) == sorted(map(tuple, other.collect()), key=str)
     flights = staged_flights(flight_records(spark, folder)).select("passenger_id", "departure_date")
     at = F.col("departure_date").cast("timestamp_ntz")
-    a = hist.as_of_join(flights, at, reference, "passenger_id", ["first_name", "_valid_from"], width="day")
-    b = hist.as_of_join(flights, at, reference, "passenger_id", ["first_name", "_valid_from"], width=width)
+    a = hist.as_of_join(flights, at, hourly, "passenger_id", ["first_name", "_valid_from"], width="day")
+    b = hist.as_of_join(flights, at, hourly, "passenger_id", ["first_name", "_valid_from"], width=width)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
