@@ -43,10 +43,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or tempfile.mkdtemp(prefix="tarmac-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
