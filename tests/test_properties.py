@@ -100,3 +100,30 @@ def test_field_count_counts_quoted_delimiters_once(spark):
     layout = FileLayout("t", ".csv", ",", ("a", "b", "c"))
     df = spark.createDataFrame([('x,"y,z",w',), ('"a""b",c',), (",,",), ('a, "b" ,c',)], "line string")
     assert [r[0] for r in df.select(field_count(F.col("line"), layout)).collect()] == [3, 2, 3, 3]
+
+
+RECORD = st.tuples(st.sampled_from(["p1", "p2", "p3"]), st.integers(0, 300), st.sampled_from(["a", "b", None]))
+
+
+@SETTINGS
+@given(records=st.lists(RECORD, min_size=1, max_size=25, unique_by=lambda r: (r[0], r[1])))
+def test_versions_match_a_plain_replay_across_bucket_edges(spark, records):
+    import datetime as dt
+
+    from tarmac.operators.history import HistorySpec, versions_from_records
+
+    base = dt.datetime(2024, 1, 1, 22, 0)  # minutes 0-300 cross several hour buckets and midnight
+    rows = [(p, base + dt.timedelta(minutes=m), v) for p, m, v in records]
+    spec = HistorySpec(key="pid", tracked=("v",), changed_at="t")
+    df = spark.createDataFrame(rows, "pid string, t timestamp_ntz, v string")
+    got = sorted((r["pid"], r["_valid_from"], r["_valid_to"], r["v"]) for r in
+                 versions_from_records(df, spec, width="hour").collect())
+    expected = []
+    for pid in sorted({r[0] for r in rows}):
+        kept = []
+        for _, t, v in sorted((r for r in rows if r[0] == pid), key=lambda r: r[1]):
+            if not kept or kept[-1][1] != v:
+                kept.append((t, v))
+        for i, (t, v) in enumerate(kept):
+            expected.append((pid, t, kept[i + 1][0] if i + 1 < len(kept) else None, v))
+    assert got == sorted(expected)
