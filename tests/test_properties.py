@@ -127,3 +127,34 @@ def test_versions_match_a_plain_replay_across_bucket_edges(spark, records):
         for i, (t, v) in enumerate(kept):
             expected.append((pid, t, kept[i + 1][0] if i + 1 < len(kept) else None, v))
     assert got == sorted(expected)
+
+
+@SETTINGS
+@given(
+    starts=st.lists(st.tuples(st.sampled_from(["p1", "p2"]), st.integers(0, 20)), min_size=1, max_size=8,
+                    unique=True),
+    lookups=st.lists(st.tuples(st.sampled_from(["p1", "p2", "p3"]), st.integers(0, 24)), min_size=1, max_size=15),
+    closed=st.booleans(),
+)
+def test_as_of_join_matches_a_plain_lookup(spark, starts, lookups, closed):
+    import datetime as dt
+
+    from tarmac.operators.history import as_of_join
+
+    day0 = dt.datetime(2024, 3, 1)
+    versions = []
+    for pid in sorted({p for p, _ in starts}):
+        days = sorted(d for p, d in starts if p == pid)
+        for i, d in enumerate(days):
+            end = days[i + 1] if i + 1 < len(days) else (d + 2 if closed else None)
+            versions.append((pid, f"{pid}@{d}", day0 + dt.timedelta(days=d),
+                             None if end is None else day0 + dt.timedelta(days=end)))
+    hist = spark.createDataFrame(versions, "pid string, label string, _valid_from timestamp_ntz, _valid_to timestamp_ntz")
+    facts = spark.createDataFrame([(i, p, day0 + dt.timedelta(days=d)) for i, (p, d) in enumerate(lookups)],
+                                  "fid long, pid string, at timestamp_ntz")
+    got = {r["fid"]: r["label"] for r in as_of_join(facts, F.col("at"), hist, "pid", ["label"], width="day").collect()}
+    for i, (p, d) in enumerate(lookups):
+        t = day0 + dt.timedelta(days=d)
+        match = [v[1] for v in versions if v[0] == p and v[2] <= t and (v[3] is None or t < v[3])]
+        assert got[i] == (match[0] if match else None)
+    assert len(got) == len(lookups)
