@@ -231,9 +231,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group, the one with the smallest key, and all that stand alone; columns stay as they are.
 
-    Repeated rows of one key and text count as one. Rows without a key all stay.
+    Rows that repeat both key and text count as one document.
     """
     found = near_duplicates(docs, key, text, **options)
-    dropped = found.filter(~F.col("kept")).select(F.col(key).alias("near_key")).distinct()
-    kept = docs.join(dropped, F.col(key) == F.col("near_key"), "left_anti")
-    return kept
+    dropped = found.filter(~F.col("kept")).select(F.col(key).alias("dropped_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("dropped_key"), F.xxhash64(text).alias("text_mark"))
+    return rows.join(dropped, "dropped_key", "left_anti").dropDuplicates(["dropped_key", "text_mark"]).select("row.*")

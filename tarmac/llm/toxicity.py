@@ -119,7 +119,8 @@ def _choose_terms(toxic: list[str], clean: list[str], least: int) -> dict[str, f
     with many near copies don't qualify. Of a word and its beginnings one form is kept.
     """
     def before(texts: list[str]) -> Counter:
-        pairs = {pair for text in texts for pair in zip(["", *(words := text.split())], words, strict=False)}
+        split = [text.split() for text in texts]
+        pairs = {pair for words in split for pair in zip(["", *words], words, strict=False)}
         followed = Counter(word for _, word in pairs)
         out: Counter = Counter()
         for word, n in followed.items():
