@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.near_duplicates import _bounds, by_task, spread
 from tarmac.llm.suffixes import longest_repeats, suffix_array
-from tarmac.llm.texts import mix
+from tarmac.llm.texts import mix, stored
 
 _GRAM = 32
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -113,8 +113,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 200, mass:
     """
     if window < 2 * _GRAM:
         raise ValueError(f"window must be at least {2 * _GRAM}")
-    mark = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
-    texts = docs.select(mark.alias("mark"), F.col(text).alias("text"))
+    base = docs.select(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("mark"), F.struct("*").alias("row"))
+    value = F.col(f"row.`{text}`")
 
     @F.arrow_udf(_SPANS)
     def cut(values: pa.Array) -> pa.Array:
@@ -123,11 +123,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 200, mass:
         columns = [np.concatenate([np.empty(0, np.int64), *(x[i] for x in found)]).astype(kind) for i, kind in enumerate((np.int64, np.int64, np.int32, np.int32))]
         return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "start", "end"]))
 
-    spans = texts.select("mark", cut("text").alias("x")).checkpoint().select("mark", F.explode("x").alias("x")).select("mark", "x.*")
-    kinds = spans.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("mark", "start", "end")).alias("at")).checkpoint()
-    whole = spans.join(kinds.filter("times > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select("mark", "start", "end")
-
-    edges = kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("n"), F.min("times").alias("least")).filter("n > 1 AND least = 1").select("anchor"), "anchor", "left_semi")
+    spans = base.select("mark", F.explode(cut(value)).alias("x")).select("mark", "x.*")
+    kinds = spans.groupBy("anchor", "content").agg(F.count("*").alias("times"))
+    anchors = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"), F.min("times").alias("least"), F.max("times").alias("most"))
+    # an anchor's spans need comparing if they differ and one of them isn't settled by counting
+    open_ = F.col("several") & (F.col("least") == 1)
+    repeated = kinds.join(anchors.filter("several OR most > 1"), "anchor").select("anchor", "content", "times", open_.alias("open")).filter("times > 1 OR open")
+    found = stored(spans.select("mark", "content", "start", "end").join(repeated, "content"), "passages")
+    whole = found.filter("times > 1").select("mark", "start", "end")
+    edges = found.filter("open").groupBy("anchor", "content").agg(F.min(F.struct("mark", "start", "end")).alias("at"))
     wanted = edges.select("at.mark", F.struct("anchor", "content", "at.start", "at.end").alias("x")).groupBy("mark").agg(F.collect_list("x").alias("wanted"))
 
     @F.arrow_udf("array<binary>")
@@ -138,8 +142,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 200, mass:
             out.append([raw[x["start"]:x["end"]] for x in own])
         return pa.array(out, pa.list_(pa.binary()))
 
-    read = texts.join(wanted, "mark").dropDuplicates(["mark"]).withColumn("bytes", contents("text", "wanted"))
-    read = read.select("mark", F.explode(F.arrays_zip("wanted", "bytes")).alias("x")).select("mark", "x.wanted.*", "x.bytes")
+    read = base.join(wanted, "mark").withColumn("bytes", contents(value, "wanted"))
+    read = read.select("mark", F.explode(F.arrays_zip("wanted", "bytes")).alias("x")).select("mark", "x.wanted.*", "x.bytes").dropDuplicates(["anchor", "content"])
     dealt = spread(read, "anchor", "content", F.octet_length("bytes"), mass).select("mark", "anchor", "start", "bytes", "task")
     partly = by_task(dealt, lambda t: _repeated_windows(t, window), "mark long, start int, end int")
 
@@ -159,7 +163,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 200, mass:
             out.append((raw[~gone].tobytes(), int(gone.sum()), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[0])))
         return pa.StructArray.from_arrays([pa.array([x[0] for x in out], pa.binary()), pa.array([x[1] for x in out], pa.int64()), pa.array([x[2] for x in out], pa.int64())], ["kept", "n_removed", "n_spans"])
 
-    rows = docs.select(mark.alias("mark"), F.struct("*").alias("row")).join(ranges, "mark", "left").withColumn("x", keep(F.col(f"row.`{text}`"), "ranges"))
+    rows = base.join(ranges, "mark", "left").withColumn("x", keep(value, "ranges"))
     replaced = {"kept", "n_bytes", "n_removed", "n_spans"}
     return rows.select(
         *[F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in replaced], F.coalesce(F.octet_length(f"row.`{text}`"), F.lit(0)).cast("long").alias("n_bytes"), "x.kept", "x.n_removed", "x.n_spans")

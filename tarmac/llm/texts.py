@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import fresh_folder
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -31,6 +33,13 @@ def bounded_sample(rows: DataFrame, key: str, by: str, size: int, seed: int = 0)
     return rows.filter(chosen).limit(total)
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write a table below the shared checkpoint folder and read it back, so that later steps don't depend on how it was made."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijective finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * _MIX
