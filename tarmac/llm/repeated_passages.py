@@ -124,28 +124,29 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = 200, mass:
         return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(c) for c in columns], ["anchor", "content", "start", "end"]))
 
     spans = base.select("mark", F.explode(cut(value)).alias("x")).select("mark", "x.*")
-    kinds = spans.groupBy("anchor", "content").agg(F.count("*").alias("times"))
+    kinds = stored(spans.groupBy("anchor", "content").agg(F.count("*").alias("times")), "passage-kinds")
     anchors = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("several"), F.min("times").alias("least"), F.max("times").alias("most"))
     # an anchor's spans need comparing if they differ and one of them isn't settled by counting
     open_ = F.col("several") & (F.col("least") == 1)
     repeated = kinds.join(anchors.filter("several OR most > 1"), "anchor").select("anchor", "content", "times", open_.alias("open")).filter("times > 1 OR open")
-    found = stored(spans.select("mark", "content", "start", "end").join(repeated, "content"), "passages")
-    whole = found.filter("times > 1").select("mark", "start", "end")
-    edges = found.filter("open").groupBy("anchor", "content").agg(F.min(F.struct("mark", "start", "end")).alias("at"))
-    wanted = edges.select("at.mark", F.struct("anchor", "content", "at.start", "at.end").alias("x")).groupBy("mark").agg(F.collect_list("x").alias("wanted"))
+    found = spans.select("mark", "content", "start", (F.col("end") - F.col("start")).alias("size")).join(repeated, "content")
+    found = stored(found.select("mark", "start", "size", "times", *[F.when(F.col("open"), F.col(c)).alias(c) for c in ("anchor", "content")]), "passages")
+    whole = found.filter("times > 1").select("mark", "start", (F.col("start") + F.col("size")).alias("end"))
+    edges = found.filter("anchor IS NOT NULL").groupBy("anchor", "content").agg(F.min(F.struct("mark", "start", "size")).alias("at"))
+    dealt = spread(edges, "anchor", "content", F.col("at.size"), mass)
+    wanted = dealt.select("at.mark", F.struct("anchor", "task", "at.start", "at.size").alias("x")).groupBy("mark").agg(F.collect_list("x").alias("wanted"))
 
     @F.arrow_udf("array<binary>")
     def contents(values: pa.Array, places: pa.Array) -> pa.Array:
         out = []
         for t, own in zip(values, places.to_pylist(), strict=True):
             raw = _bytes(t.as_py()).tobytes()
-            out.append([raw[x["start"]:x["end"]] for x in own])
+            out.append([raw[x["start"]:x["start"] + x["size"]] for x in own])
         return pa.array(out, pa.list_(pa.binary()))
 
     read = base.join(wanted, "mark").withColumn("bytes", contents(value, "wanted"))
-    read = read.select("mark", F.explode(F.arrays_zip("wanted", "bytes")).alias("x")).select("mark", "x.wanted.*", "x.bytes").dropDuplicates(["anchor", "content"])
-    dealt = spread(read, "anchor", "content", F.octet_length("bytes"), mass).select("mark", "anchor", "start", "bytes", "task")
-    partly = by_task(dealt, lambda t: _repeated_windows(t, window), "mark long, start int, end int")
+    read = read.select("mark", F.explode(F.arrays_zip("wanted", "bytes")).alias("x")).select("mark", "x.wanted.*", "x.bytes")
+    partly = by_task(read.drop("size"), lambda t: _repeated_windows(t, window), "mark long, start int, end int")
 
     ranges = whole.union(partly).groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
