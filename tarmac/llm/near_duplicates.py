@@ -25,18 +25,19 @@ from tarmac.llm.texts import mix, shingles
 
 BANDS, ROWS, BITS = 32, 4, 4
 MINIMA = BANDS * ROWS
-_SEEDS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS, _SHIFTS = ((mix(np.arange(1, MINIMA + 1, dtype=np.uint64) + np.uint64(k)) >> np.uint64(32)).astype(np.uint32) | np.uint32(k == 0) for k in (0, MINIMA))
 _LOW = np.uint64(0x1111111111111111)
 _SIGNATURE = "n_shingles long, digest long, signature binary, bands array<long>"
 
 
 def minima(found: np.ndarray) -> np.ndarray:
     """The smallest value of each of the 128 hash functions over a non-empty shingle set."""
-    out = np.full(MINIMA, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(found), 512):
-        part = found[at:at + 512, None] * _SEEDS
-        np.minimum(out, (part ^ (part >> np.uint64(32))).min(axis=0), out=out)
-    return mix(out)
+    out, values = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32), (found >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(values), 256):
+        part = values[at:at + 256, None] * _FACTORS
+        part += _SHIFTS
+        np.minimum(out, part.min(axis=0), out=out)
+    return mix(out.astype(np.uint64))
 
 
 def pack(low: np.ndarray) -> np.ndarray:
