@@ -30,8 +30,8 @@ SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BREAK = re.compile(f"[^{SPACE}](?={SPACE})")
 #: Words kept per task, and characters split into words at a time; both only bound memory.
-_KEPT_WORDS = 600_000
-_AT_ONCE = 2_000_000
+_KEPT_WORDS = 350_000
+_AT_ONCE = 1_000_000
 
 
 class _Words(dict):
