@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import exact_pct
 from tarmac.plans import loads, reports, star
 from tarmac.plans.staging import staged_airports as stage_airports
 from tarmac.plans.staging import staged_flights as stage_flights
@@ -180,3 +181,17 @@ def passenger_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("gender", band.alias("age_band"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("passengers"))
     )
+
+
+def passenger_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many passengers of each first-departure month fly again, per months since then."""
+    month = F.trunc("departure_date", "month")
+    active = staged_flights(spark, data_dir).select("passenger_id", month.alias("month")).distinct()
+    first = active.groupBy("passenger_id").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("bigint").alias("months_later")
+    counts = active.join(first, "passenger_id").groupBy("cohort", later).agg(F.count(F.lit(1)).cast("bigint").alias("passengers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_later", "passengers", "cohort_size",
+        exact_pct("passengers", "cohort_size").alias("return_pct"),
+    )

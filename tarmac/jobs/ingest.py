@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tarmac.jobs.flights import new_warehouse
 from tarmac.plans import loads
 from tarmac.sources.extracts import COMMA, TAB, validate_files
-from tarmac.sources.tables import extract_lines
+from tarmac.sources.tables import extract_lines, load_log
+from tarmac.warehouse import Warehouse
 
 
 def load_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +40,14 @@ def quarantine_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("raw", "raw_flights_quarantine").unionByName(wh.read("raw", "raw_flights_tab_quarantine"))
 
 
-def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the comma files into raw, reload the marts, return this run's load-log rows."""
-    wh = new_warehouse(spark)
-    raw_result, marts_result = loads.nightly_load(wh, extract_lines(spark, data_dir))
+def nightly_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the comma files into raw, reload the marts, return this run's load-log rows.
+
+    Given a standing ``warehouse``, its tables are replaced and its log goes on; by default
+    the run gets a new one.
+    """
+    wh = warehouse or new_warehouse(spark)
+    raw_result, _ = loads.nightly_load(wh, extract_lines(spark, data_dir))
     first = raw_result.log.agg(F.min("log_id")).collect()[0][0]
     return (
         wh.etl_log()
@@ -53,3 +58,11 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
             "started_at", "finished_at", "execution_time_sec",
         )
     )
+
+
+def etl_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load log in start order after a nightly run on a warehouse that already has a log."""
+    wh = new_warehouse(spark)
+    wh.continue_log(load_log(spark, data_dir))
+    nightly_load(spark, data_dir, wh)
+    return wh.etl_log_in_start_order()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.jobs.security import WAREHOUSE_DATABASE
 from tarmac.plans import models
-from tarmac.session import checkpoint_root
 from tarmac.plans.staging import staged_flights
-from tarmac.sources.tables import flight_records, policy_bindings, query_history
+from tarmac.session import checkpoint_root
+from tarmac.sources.tables import flight_records, policy_bindings, query_history, row_policies
 
 
 def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,5 +29,9 @@ def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: activity on tables bound to a row policy, robust z-scores and the overall score."""
-    features = models.access_features(query_history(spark, data_dir), policy_bindings(spark, data_dir))
+    live = row_policies(spark, data_dir).filter(F.col("policy_database") == WAREHOUSE_DATABASE)
+    secured = policy_bindings(spark, data_dir).join(live, "policy_name", "left_semi")
+    # a table of the same name in another database isn't secured
+    own = F.when(F.col("database_name") == WAREHOUSE_DATABASE, F.col("table_name"))
+    features = models.access_features(query_history(spark, data_dir).withColumn("table_name", own), secured)
     return models.robust_scores(features).orderBy(F.col("score").desc(), F.col("user_name").asc())

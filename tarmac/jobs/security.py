@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import count_if
 from tarmac.jobs.flights import load_marts_into, new_warehouse
 from tarmac.operators.quality import row_count_report
-from tarmac.operators.security import RowPolicy, role_array, secure_marts, visible_rows
+from tarmac.operators.security import secure_marts, visible_counts, visible_rows
 from tarmac.plans import reports, star
 from tarmac.plans.staging import staged_airports, staged_flights, staged_passengers
 from tarmac.schemas import DIM_AIRPORTS
@@ -53,38 +52,40 @@ def on_time_report_for_role(spark: SparkSession, data_dir: str, role: str | None
     return reports.on_time_report(fact)
 
 
+def _airports_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staged_airports(flight_records(spark, data_dir)).groupBy("continent_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("visible_airports")
+    )
+
+
 def visibility_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport rows each role (and PUBLIC) can see, per continent code.
 
-    Airports are counted per continent first; each continent row then lists the roles
-    that see it, so no table of roles is joined to the data.
+    Airports are counted per continent first; the counts then meet the roles' grants.
     """
-    policy = RowPolicy.load(role_scopes(spark, data_dir))
-    roles = sorted(set(policy.roles()) | {"PUBLIC"})
-    per_continent = staged_airports(flight_records(spark, data_dir)).groupBy("continent_code").agg(
-        F.count(F.lit(1)).cast("bigint").alias("visible_airports")
-    )
-    return per_continent.select(
-        F.explode(role_array(policy, roles)).alias("role_name"), "continent_code", "visible_airports"
-    )
+    return visible_counts(_airports_per_continent(spark, data_dir), role_scopes(spark, data_dir))
 
 
 def verify_row_security(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional roles see some airports and none outside their continent; an admin sees all."""
-    policy = RowPolicy.load(role_scopes(spark, data_dir))
-    airports = staged_airports(flight_records(spark, data_dir))
-    cc = F.col("continent_code")
+    per_continent = _airports_per_continent(spark, data_dir)
+    total = per_continent.select(F.lit(None).cast("string").alias("role_name"), "continent_code", "visible_airports")
+    seen = visible_counts(per_continent, role_scopes(spark, data_dir)).unionByName(total)
     (japan, japan_cc), (usa, usa_cc) = REGIONAL_CHECKS
+    role, n = F.col("role_name"), F.col("visible_airports")
+
+    def total_of(condition):
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
 
-    def leak(role: str, code: str):
-        return policy.predicate(role) & ~F.coalesce(cc == code, F.lit(False))
+    def leak(name: str, code: str):
+        return (role == name) & ~F.coalesce(F.col("continent_code") == code, F.lit(False))
 
-    counts = airports.agg(
-        count_if(policy.predicate(japan)).alias("japan_count"),
-        count_if(policy.predicate(usa)).alias("usa_count"),
-        count_if(policy.predicate(ADMIN_ROLE)).alias("admin_count"),
-        F.count(F.lit(1)).cast("bigint").alias("expected_total"),
-        (count_if(leak(japan, japan_cc)) + count_if(leak(usa, usa_cc))).cast("bigint").alias("leaks"),
+    counts = seen.agg(
+        total_of(role == japan).alias("japan_count"),
+        total_of(role == usa).alias("usa_count"),
+        total_of(role == ADMIN_ROLE).alias("admin_count"),
+        total_of(role.isNull()).alias("expected_total"),
+        total_of(leak(japan, japan_cc) | leak(usa, usa_cc)).alias("leaks"),
     )
     passed = (
         (F.col("japan_count") > 0) & (F.col("usa_count") > 0)

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-MAX_PARTITIONS = 1_000_000  # partitions of the sort behind dense_keys; one offset row each
 
 
 def unique_keys(df: DataFrame, key: str) -> DataFrame:
@@ -53,20 +52,12 @@ def dense_keys(
     sorted_df = df.orderBy(*[_order_column(c, nulls_first) for c in order_by])
     with_pos = sorted_df.withColumn("__pos", F.monotonically_increasing_id()).checkpoint(eager=True)
     with_part = with_pos.withColumn("__part", F.shiftright("__pos", _ROW_BITS))
-    # One row per partition: its size. There are as many rows as the sort has
-    # partitions, so they are read on the driver, turned into running offsets and
-    # broadcast back; the bound is checked.
-    sizes = with_part.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).limit(MAX_PARTITIONS + 1).collect()
-    if len(sizes) > MAX_PARTITIONS:
-        raise OverflowError(f"dense_keys supports at most {MAX_PARTITIONS} sort partitions")
-    offsets, running = [], 0
-    for row in sorted(sizes, key=lambda r: r["__part"]):
-        offsets.append((int(row["__part"]), running))
-        running += int(row["__n"])
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "__part long, __before long")
+    # One row per partition of the sort: how many rows come before it.
+    sizes = with_part.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
     start_col = F.lit(int(start))
-    numbered = with_part.join(F.broadcast(offset_df), "__part").select(
+    numbered = with_part.join(offsets, "__part").select(
         (start_col + F.col("__before") + (F.col("__pos") - F.shiftleft("__part", _ROW_BITS))).cast("bigint").alias(key),
         *df.columns,
     )

@@ -5,11 +5,8 @@ sees a row when it holds an all-continent grant, or a grant for the row's exact
 continent code. A null continent is visible only to all-continent roles. A role is
 trimmed and upper-cased before lookup; a null or unknown role sees nothing.
 
-Grants are few (roles x continents), so ``RowPolicy.load`` reads them once, with a
-hard bound on their number, and compiles a role's grants into a literal predicate
-(``continent IN (...)``) that Spark pushes into the Parquet scan. Beyond the bound,
-``visible_rows`` filters with a semi-join against the grants instead, which scales
-with any number of grants.
+Grants are applied by equi-joins, for any number of them; Spark broadcasts them when
+they are small.
 
 The filter protects reads made through this library; it does not stop anyone who
 can open the underlying files.
@@ -17,100 +14,44 @@ can open the underlying files.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Grants compiled into a predicate at most; larger policies are applied by semi-join.
-MAX_COMPILED_GRANTS = 10_000
-
 
 def normalise_role(role: str | None) -> str | None:
     """A role name as the policy looks it up: trimmed and upper-cased."""
     return role.strip().upper() if role is not None else None
 
 
-@dataclass(frozen=True)
-class RoleGrant:
-    all_continents: bool
-    continents: frozenset[str]
-
-
-@dataclass(frozen=True)
-class RowPolicy:
-    grants: dict[str, RoleGrant]
-
-    @classmethod
-    def load(cls, scopes: DataFrame, max_grants: int = MAX_COMPILED_GRANTS) -> RowPolicy:
-        """Read the grant table (bounded) into a policy; raise if it exceeds ``max_grants``."""
-        rows = scopes.select("role_name", "continent_code", "all_continents").limit(max_grants + 1).collect()
-        if len(rows) > max_grants:
-            raise OverflowError(f"more than {max_grants} grants; apply the policy with visible_rows_by_join")
-        acc: dict[str, tuple[bool, set[str]]] = {}
-        for r in rows:
-            if r["role_name"] is None:
-                continue
-            flag, codes = acc.setdefault(r["role_name"], (False, set()))
-            if r["all_continents"]:
-                flag = True
-            if r["continent_code"] is not None:
-                codes.add(r["continent_code"])
-            acc[r["role_name"]] = (flag, codes)
-        return cls({role: RoleGrant(flag, frozenset(codes)) for role, (flag, codes) in acc.items()})
-
-    def roles(self) -> list[str]:
-        return sorted(self.grants)
-
-    def predicate(self, role: str | None, continent: str | Column = "continent_code") -> Column:
-        """A boolean column: may ``role`` see this row? Null (a null continent) means no.
-
-        A plain ``IN`` over literals, so Spark pushes it into the Parquet scan.
-        """
-        c = F.col(continent) if isinstance(continent, str) else continent
-        grant = self.grants.get(normalise_role(role)) if role is not None else None
-        if grant is None:
-            return F.lit(False)
-        if grant.all_continents:
-            return F.lit(True)
-        if not grant.continents:
-            return F.lit(False)
-        return c.isin(sorted(grant.continents))
-
-    def filter(self, df: DataFrame, role: str | None, continent: str = "continent_code") -> DataFrame:
-        return df.filter(self.predicate(role, continent))
-
-
-def visible_rows_by_join(df: DataFrame, scopes: DataFrame, role: str | None, continent: str = "continent_code") -> DataFrame:
-    """The same visibility as ``RowPolicy.filter`` for grant tables of any size.
-
-    All-continent grants of the role are checked with a one-row aggregate; continent
-    grants are applied with an equi semi-join (a null continent never matches).
+def visible_rows(df: DataFrame, scopes: DataFrame, role: str | None, continent: str = "continent_code") -> DataFrame:
+    """Rows of ``df`` that ``role`` may see.
+
+    An all-continent grant of the role is looked up first (one value); otherwise its
+    continents are applied with an equi semi-join, which a null continent never passes.
     """
     r = normalise_role(role)
     grants = scopes.filter(F.col("role_name") == F.lit(r)) if r is not None else scopes.limit(0)
-    has_all = grants.agg(F.max(F.col("all_continents").cast("int")).alias("a")).collect()[0]["a"] == 1
-    if has_all:
+    if grants.agg(F.max(F.col("all_continents").cast("int"))).first()[0] == 1:
         return df
     codes = grants.filter(F.col("continent_code").isNotNull()).select(F.col("continent_code").alias("__code")).distinct()
     return df.join(codes, df[continent] == codes["__code"], "left_semi")
 
 
-def visible_rows(df: DataFrame, scopes: DataFrame, role: str | None, continent: str = "continent_code") -> DataFrame:
-    """Rows of ``df`` that ``role`` may see: a compiled filter, or a semi-join past the bound."""
-    try:
-        policy = RowPolicy.load(scopes)
-    except OverflowError:
-        return visible_rows_by_join(df, scopes, role, continent)
-    return policy.filter(df, role, continent)
-
-
-def role_array(policy: RowPolicy, roles: Iterable[str], continent: str | Column = "continent_code") -> Column:
-    """An array of the roles (from ``roles``) that may see the row."""
-    return F.filter(
-        F.array(*[F.when(policy.predicate(r, continent), F.lit(r)) for r in roles]), lambda x: x.isNotNull()
-    )
+def visible_counts(per_continent: DataFrame, scopes: DataFrame, continent: str = "continent_code") -> DataFrame:
+    """Each role with the rows of ``per_continent`` (one row per continent, null included) that it may see.
+
+    Every row is offered under its own code and under a mark for all continents, so both
+    kinds of grant are equi-joins. Only names as the policy looks them up can match.
+    """
+    all_mark = F.struct(F.lit(True).alias("all"), F.lit("").alias("code"))
+    own_mark = F.struct(F.lit(False).alias("all"), F.coalesce(continent, F.lit("")).alias("code"))
+    granted = F.struct(F.lit(False).alias("all"), F.col("continent_code").alias("code"))
+    grants = scopes.filter(F.col("role_name") == F.upper(F.trim("role_name"))).select(
+        "role_name", F.explode(F.array(
+            F.when(F.col("all_continents"), all_mark), F.when(F.col("continent_code").isNotNull(), granted))).alias("__mark")
+    ).filter("__mark IS NOT NULL").distinct()
+    offered = per_continent.withColumn("__mark", F.explode(F.array(all_mark, F.when(F.col(continent).isNotNull(), own_mark))))
+    return offered.join(grants, "__mark").select("role_name", *per_continent.columns).distinct()
 
 
 def secure_marts(

@@ -68,11 +68,11 @@ def load_raw(wh: Warehouse, lines: DataFrame, layout: FileLayout = COMMA, table:
         wh.publish([version])
     except Exception as exc:
         end = now()
-        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc)[:4000])])
+        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc))])
         raise
     end = now()
     log = wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", version.rows, "SUCCESS", start, end)])
-    return LoadResult(f"Loaded {version.rows} rows into raw.{table}", {table: version.rows}, log, start, end)
+    return LoadResult(f"raw.{table} now holds {version.rows} rows", {table: version.rows}, log, start, end)
 
 
 def load_with_quarantine(
@@ -84,25 +84,25 @@ def load_with_quarantine(
     do not parse twice. The quarantine table holds one row per line and reason.
     """
     start = now()
-    parsed = parse_lines(distinct_lines(lines), layout)
-    checked = parsed.withColumn("__reasons", quarantine_reasons(parsed, layout)).checkpoint(eager=True)
-    good = to_raw_rows(checked.filter(F.size("__reasons") == 0), layout, ts_literal(start))
-    bad = checked.filter(F.size("__reasons") > 0).select(
-        "file_name", F.col("line_no").cast("bigint").alias("line_no"),
-        F.explode("__reasons").alias("reason"), F.col("line").alias("raw_line"),
-    )
     try:
+        parsed = parse_lines(distinct_lines(lines), layout)
+        checked = parsed.withColumn("__reasons", quarantine_reasons(parsed, layout)).checkpoint(eager=True)
+        good = to_raw_rows(checked.filter(F.size("__reasons") == 0), layout, ts_literal(start))
+        bad = checked.filter(F.size("__reasons") > 0).select(
+            "file_name", F.col("line_no").cast("bigint").alias("line_no"),
+            F.explode("__reasons").alias("reason"), F.col("line").alias("raw_line"),
+        )
         raw_version = wh.write_version(good, "raw", table)
         quarantine_version = wh.write_version(bad, "raw", f"{table}_quarantine")
         wh.publish([raw_version, quarantine_version])
     except Exception as exc:
         end = now()
-        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc)[:4000])])
+        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc))])
         raise
     end = now()
     log = wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", raw_version.rows, "SUCCESS", start, end)])
     return LoadResult(
-        f"Loaded {raw_version.rows} rows into raw.{table}; set aside {quarantine_version.rows} line checks",
+        f"raw.{table} now holds {raw_version.rows} rows; {quarantine_version.rows} findings are in quarantine",
         {table: raw_version.rows, f"{table}_quarantine": quarantine_version.rows}, log, start, end,
     )
 
@@ -133,7 +133,7 @@ def load_marts(wh: Warehouse, raw: DataFrame) -> LoadResult:
         wh.publish([dim_p, dim_a, fact_v])
     except Exception as exc:
         end = now()
-        message = str(exc)[:4000]
+        message = str(exc)
         wh.append_log([
             _log_entry("sp_load_marts", "MARTS", t, "INSERT", 0, "FAILED", start, end, message) for t in MART_TABLES
         ])
@@ -143,10 +143,7 @@ def load_marts(wh: Warehouse, raw: DataFrame) -> LoadResult:
     log = wh.append_log([
         _log_entry("sp_load_marts", "MARTS", t, "INSERT", counts[t], "SUCCESS", start, end) for t in MART_TABLES
     ])
-    message = (
-        f"Marts loaded: passengers={counts['dim_passengers']}, airports={counts['dim_airports']}, "
-        f"flights={counts['fact_flights']}"
-    )
+    message = "marts replaced: " + ", ".join(f"{t} {n} rows" for t, n in counts.items())
     return LoadResult(message, counts, log, start, end)
 
 
@@ -177,8 +174,8 @@ def load_raw_files(wh: Warehouse, path: str, layout: FileLayout = COMMA, table:
         wh.publish([version])
     except Exception as exc:
         end = now()
-        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc)[:4000])])
+        wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", 0, "FAILED", start, end, str(exc))])
         raise
     end = now()
     log = wh.append_log([_log_entry("sp_load_raw", "RAW", table, "COPY_INTO", version.rows, "SUCCESS", start, end)])
-    return LoadResult(f"Loaded {version.rows} rows into raw.{table}", {table: version.rows}, log, start, end)
+    return LoadResult(f"raw.{table} now holds {version.rows} rows", {table: version.rows}, log, start, end)

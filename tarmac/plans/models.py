@@ -79,15 +79,15 @@ def access_features(history: DataFrame, secured_tables: DataFrame) -> DataFrame:
         count_if(is_secured).alias("secured_queries"),
         count_if(is_secured & F.col("execution_status").isin("FAIL", "INCIDENT")).alias("failed_secured"),
         F.countDistinct(F.when(is_secured, F.col("__t"))).cast("bigint").alias("secured_tables"),
-        (count_if((hour < 6) | (hour >= 22)) / F.count(F.lit(1))).alias("night_share"),
-        (F.coalesce(F.sum("bytes_scanned"), F.lit(0)) / F.count(F.lit(1))).cast("double").alias("bytes_per_query"),
+        F.coalesce(count_if(is_secured & ((hour < 6) | (hour >= 22))) / F.nullif(count_if(is_secured), F.lit(0)), F.lit(0.0)).alias("night_share"),
+        F.coalesce(F.sum(F.when(is_secured, F.col("bytes_scanned"))) / F.nullif(count_if(is_secured), F.lit(0)), F.lit(0.0)).cast("double").alias("bytes_per_query"),
     )
 
 
 def robust_scores(features: DataFrame, columns: Sequence[str] = ACCESS_FEATURES) -> DataFrame:
     """Add one robust z-score per column and ``score``, the largest of them.
 
-    A z-score is the distance from the population median in units of the median
+    A z-score is how far a value lies above the population median (0 below it), in units of the median
     absolute deviation (scaled to a standard deviation; the mean absolute deviation
     stands in when more than half the users share one value). Medians and deviations
     are a handful of numbers, computed by two aggregations with ``percentile_approx``
@@ -106,6 +106,7 @@ def robust_scores(features: DataFrame, columns: Sequence[str] = ACCESS_FEATURES)
     for c in columns:
         mad, mean_dev = float(spread_row[f"mad_{c}"] or 0.0), float(spread_row[f"mean_{c}"] or 0.0)
         scale[c] = mad * 1.4826 if mad > 0 else (mean_dev * 1.2533 if mean_dev > 0 else 1.0)
-    zs = [(dev[c] / F.lit(scale[c])).alias(f"z_{c}") for c in columns]
+    above = {c: F.greatest(F.col(c).cast("double") - F.lit(med[c]), F.lit(0.0)) for c in columns}
+    zs = [(above[c] / F.lit(scale[c])).alias(f"z_{c}") for c in columns]
     scored = features.select(*features.columns, *zs)
     return scored.withColumn("score", F.greatest(*[F.col(f"z_{c}") for c in columns]))

@@ -43,7 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or tempfile.mkdtemp(prefix="tarmac-checkpoints-")
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if not configured and sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+    configured = configured or tempfile.mkdtemp(prefix="tarmac-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

@@ -182,6 +182,11 @@ class Warehouse:
     def etl_log(self) -> DataFrame:
         return self.spark.read.schema(ETL_LOG_SCHEMA).parquet(self._log_path())
 
+    def continue_log(self, earlier: DataFrame) -> None:
+        """Take over the rows of an earlier load log, values unchanged; new rows get the ids after them."""
+        rows = earlier.select(*[F.col(f.name).cast(f.dataType) for f in self.etl_log().schema])
+        rows.write.mode("append").parquet(self._log_path())
+
     def append_log(self, entries: Sequence[dict]) -> DataFrame:
         """Append load-log rows with fresh ids above the current maximum; return them."""
         last = self.etl_log().agg(F.max("log_id").alias("m")).collect()[0]["m"] or 0

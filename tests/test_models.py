@@ -69,3 +69,9 @@ def test_planted_access_anomaly_scores_highest(spark):
     assert top["user_name"] == "INTRUDER"
     intruder = scored.filter("user_name = 'INTRUDER'").first()
     assert intruder["secured_queries"] == 50 and intruder["failed_secured"] == 50 and intruder["night_share"] == 1.0
+
+
+def test_a_quiet_user_is_no_anomaly(spark):
+    features = spark.createDataFrame([(f"USER_{i}", 50 + i, 5) for i in range(20)] + [("QUIET", 0, 5)], "user_name string, secured_queries long, queries long")
+    scored = models.robust_scores(features, ["secured_queries", "queries"])
+    assert scored.filter("user_name = 'QUIET'").first()["score"] == 0

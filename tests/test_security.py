@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.jobs import security
 from tarmac.jobs.sql import statement
-from tarmac.operators.security import RowPolicy, visible_rows, visible_rows_by_join
+from tarmac.operators.security import visible_counts, visible_rows
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 JOBS = ["on_time_report_for_role", "visibility_by_role", "verify_row_security", "active_policy_audit",
@@ -42,17 +42,18 @@ def airports(spark):
 ])
 def test_visibility_is_deny_by_default(spark, role, expected):
     a, s = airports(spark), scopes(spark)
-    compiled = sorted(r[0] for r in visible_rows(a, s, role).collect())
-    joined = sorted(r[0] for r in visible_rows_by_join(a, s, role).collect())
-    assert compiled == expected and joined == expected
-
-
-def test_policy_filter_reaches_the_scan(spark, tmp_path):
-    path = str(tmp_path / "airports")
-    airports(spark).write.parquet(path)
-    plan = RowPolicy.load(scopes(spark)).filter(spark.read.parquet(path), "ROLE_JAPAN")._jdf.queryExecution().toString()
-    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
-    assert "EqualTo(continent_code,ASIA)" in pushed or "In(continent_code" in pushed
+    assert sorted(r[0] for r in visible_rows(a, s, role).collect()) == expected
+
+
+def test_policy_holds_any_number_of_grants(spark):
+    # 20,000 made-up roles beside the three above
+    many = spark.range(20_000).selectExpr("concat('ROLE_', id) AS role_name", "'EU' AS continent_code", "false AS all_continents")
+    grants = scopes(spark).unionByName(many)
+    counts = airports(spark).groupBy("continent_code").count()
+    seen = visible_counts(counts, grants)
+    assert seen.filter("role_name LIKE 'ROLE_1%'").count() == 11_111
+    assert sorted((r[1] or "", r[2]) for r in seen.filter("role_name = 'ACCOUNTADMIN'").collect()) == [("", 1), ("ASIA", 1), ("EU", 1), ("NAM", 1), ("asia", 1)]
+    assert [r[0] for r in visible_rows(airports(spark), grants, "role_19999").collect()] == [3]
 
 
 def test_visible_airports_for_role_only_in_scope(spark):
