@@ -125,6 +125,8 @@ def _ends(passage: bytes, region: bytes, budget: int, anchored: bool = False) ->
     """Where the best alignment ends and its edits; only diagonals that the region allows are filled in."""
     a, b = np.frombuffer(passage, np.uint8), np.frombuffer(region, np.uint8)
     low, high = -budget, (budget if anchored else len(b) - len(a) + budget)
+    if high < low:  # the region is too short for the passage
+        return 0, budget + 1
     diagonals = np.arange(low, high + 1)
     far = len(a) + len(b)
     cost = np.where(diagonals < 0, far, diagonals if anchored else 0)
