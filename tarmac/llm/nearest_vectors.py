@@ -98,7 +98,7 @@ def grow_forest(vectors: DataFrame, trees: int, leaf: int, sample: int, seed: in
     return Forest([Tree.grow(rows, depth, draw) for _ in range(trees)], rows)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20, trees: int = 4, leaf: int = 400, share: float = 1.25, sample: int = 5_000) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20, trees: int = 4, leaf: int = 400, share: float = 1.25, sample: int = 20_000) -> DataFrame:
     """For each query the ``k`` nearest vectors found, by largest inner product in double precision.
 
     Returns query_id, rank (from 1), the key and score; equal scores by smaller key. A query is not its own
@@ -175,5 +175,12 @@ def _compare(rows: pa.Table, size: int, k: int) -> pa.Table:
                     top = own >= np.partition(own, -k - 1)[-k - 1]
                 near = sorted((-own[i], x) for i in np.flatnonzero(top) for x in ids[i] if x != q)[:k]
                 out += [(q, x, -s) for s, x in near]
-    q, x, s = zip(*out, strict=True) if out else ((), (), ())
-    return pa.table({"query": pa.array(q, pa.int64()), "id": pa.array(x, pa.int64()), "score": pa.array(s, pa.float64())})
+    q, x, s = (np.array(column) for column in zip(*out, strict=True)) if out else (np.empty(0),) * 3
+    # a query's leaves overlap, so only its best different candidates of all leaves here go on
+    order = np.lexsort((x, -s, q))
+    q, x, s = q[order], x[order], s[order]
+    new = np.append(True, (q[1:] != q[:-1]) | (x[1:] != x[:-1]))[:len(q)]
+    q, x, s = q[new], x[new], s[new]
+    first = np.repeat(_bounds(q)[:-1], np.diff(_bounds(q))) if len(q) else np.empty(0, np.int64)
+    best = np.arange(len(q)) - first < k
+    return pa.table({"query": pa.array(q[best].astype(np.int64)), "id": pa.array(x[best].astype(np.int64)), "score": pa.array(s[best].astype(float))})
