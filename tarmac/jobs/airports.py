@@ -11,6 +11,7 @@ from tarmac.plans.staging import staged_flights
 from tarmac.schemas import AIRPORT_COLUMNS
 from tarmac.functions.text import clean_text
 from tarmac.sources.tables import flight_records
+from tarmac.warehouse import Warehouse
 
 KEYED_AIRPORTS = ("airport_key", *AIRPORT_COLUMNS, "first_load")
 
@@ -33,20 +34,25 @@ def staged_airports_by_load(raw: DataFrame) -> DataFrame:
     )
 
 
-def incremental_airport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airport rows keyed across successive loads: new rows get the next keys, known rows keep theirs.
+def append_airports(wh: Warehouse, raw: DataFrame) -> None:
+    """Append the airport rows of ``raw`` that the warehouse doesn't know yet, with the next keys.
 
-    All pending loads are applied as one batch: each new row's key follows its first
-    load, then its columns, exactly as applying the loads one after another would
-    number them. Known rows (from earlier runs) are never renumbered.
+    Any number of loads may come at once: each new row's key follows its first load, then
+    its columns, exactly as applying the loads one after another would number them.
+    Known rows are never rewritten or renumbered, and a load applied again adds none.
     """
-    wh = new_warehouse(spark)
-    batch = staged_airports_by_load(flight_records(spark, data_dir))
-    empty = batch.limit(0).withColumn("airport_key", F.lit(0).cast("bigint")).select(*KEYED_AIRPORTS)
-    wh.replace(empty, "marts", "dim_airports_keyed")
-    dim = wh.read("marts", "dim_airports_keyed")
-    fresh = append_new_keys(dim, batch, "airport_key", AIRPORT_COLUMNS, order_first=["first_load"])
-    wh.replace(dim.unionByName(fresh.select(*KEYED_AIRPORTS)), "marts", "dim_airports_keyed")
+    batch = staged_airports_by_load(raw)
+    if not wh.parts("marts", "dim_airports_keyed"):
+        empty = batch.limit(0).withColumn("airport_key", F.lit(0).cast("bigint")).select(*KEYED_AIRPORTS)
+        wh.replace(empty, "marts", "dim_airports_keyed")
+    fresh = append_new_keys(wh.read("marts", "dim_airports_keyed"), batch, "airport_key", AIRPORT_COLUMNS, order_first=["first_load"])
+    wh.append(fresh.select(*KEYED_AIRPORTS), "marts", "dim_airports_keyed")
+
+
+def incremental_airport_keys(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Airport rows keyed across successive loads, in a standing warehouse if one is given."""
+    wh = warehouse or new_warehouse(spark)
+    append_airports(wh, flight_records(spark, data_dir))
     return wh.read("marts", "dim_airports_keyed")
 
 

@@ -12,6 +12,7 @@ from tarmac.operators import history as hist
 from tarmac.operators.changes import keyed_diff
 from tarmac.plans.staging import staged_flights
 from tarmac.schemas import DIM_PASSENGERS, PASSENGER_TRACKED
+from tarmac.session import fresh_folder
 from tarmac.sources.tables import flight_records, passenger_changes
 
 SPEC = hist.HistorySpec(key="passenger_id", tracked=PASSENGER_TRACKED)
@@ -27,6 +28,13 @@ def _versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.versions_from_records(clean, SPEC)
 
 
+def _written_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions, written once for lookups that read them more than once."""
+    path = fresh_folder(spark, "passenger-versions")
+    _versions(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def passenger_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the versioned passenger dimension; set conflicts aside; return the history."""
     wh = new_warehouse(spark)
@@ -61,7 +69,7 @@ def flights_with_passenger_version(spark: SparkSession, data_dir: str) -> DataFr
     )
     at = F.col("departure_date").cast("timestamp_ntz")
     return hist.as_of_join(
-        flights, at, _versions(spark, data_dir), "passenger_id",
+        flights, at, _written_versions(spark, data_dir), "passenger_id",
         ["first_name", "last_name", "nationality", "_valid_from"],
     )
 
@@ -70,7 +78,7 @@ def passenger_changes_between(
     spark: SparkSession, data_dir: str, t1: dt.datetime = CHANGES_FROM, t2: dt.datetime = CHANGES_TO
 ) -> DataFrame:
     """Passengers inserted, deleted or updated between the snapshots at ``t1`` and ``t2``."""
-    versions = _versions(spark, data_dir)
+    versions = _written_versions(spark, data_dir)
     return keyed_diff(hist.as_of(versions, t1), hist.as_of(versions, t2), ["passenger_id"], list(PASSENGER_TRACKED))
 
 

@@ -13,15 +13,17 @@ from tarmac.sources.tables import flight_records, policy_bindings, query_history
 
 
 def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the delay model on every staged flight with an airport and score each of them.
+    """Score every staged flight with an airport by a delay model that hasn't seen it.
 
-    The training frame is checkpointed once, since fitting reads it once per
-    optimizer iteration.
+    Passengers are dealt into two halves; each half's flights are scored by the model
+    of the other. The frame is checkpointed, since fitting reads it once per iteration.
     """
     checkpoint_root(spark)
-    frame = models.delay_training_frame(staged_flights(flight_records(spark, data_dir))).checkpoint(eager=True)
-    model = models.fit_delay_model(frame)
-    return models.score_delays(model, frame).select(
+    half = F.pmod(F.xxhash64("passenger_id"), F.lit(2))
+    frame = models.delay_frame(staged_flights(flight_records(spark, data_dir))).withColumn("half", half).checkpoint(eager=True)
+    learnable = frame.filter("label IS NOT NULL")
+    scored = [models.score_delays(models.fit_delay_model(learnable.filter(F.col("half") != h)), frame.filter(F.col("half") == h)) for h in (0, 1)]
+    return scored[0].union(scored[1]).select(
         "passenger_id", "departure_date", "arrival_airport_code", "month", "ticket_type", "pilot_name",
         "flight_status", (F.col("label") == 1.0).alias("delayed"), "delay_probability",
     )

@@ -41,19 +41,19 @@ class HistorySpec:
     surrogate: str = "passenger_key"
 
 
-def _distinct_records(records: DataFrame, spec: HistorySpec) -> DataFrame:
-    return records.dropDuplicates([spec.record_id])
-
-
 def split_conflicts(records: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
-    """(one record per key and time without conflict, all conflicting records)."""
-    recs = _distinct_records(records, spec)
+    """(one record per key and time without conflict, all conflicting records).
+
+    Records of one key and time agree if the smallest and the largest of their value rows
+    are equal, nulls counting as equal; copies change neither.
+    """
     at = [spec.key, spec.changed_at]
-    variants = recs.groupBy(*at, *spec.tracked).agg(F.count(F.lit(1)).alias("__copies"))
-    per_time = variants.groupBy(*at).agg(F.count(F.lit(1)).alias("__variants"))
-    clean = variants.join(per_time.filter(F.col("__variants") == 1), at, "left_semi").drop("__copies")
-    conflicts = recs.join(per_time.filter(F.col("__variants") > 1), at, "left_semi")
-    return clean, conflicts
+    values = F.struct(*spec.tracked)
+    per_time = records.groupBy(*at).agg(F.min(values).alias("__low"), F.max(values).alias("__high"))
+    agree = F.col("__low").eqNullSafe(F.col("__high"))
+    clean = per_time.filter(agree).select(*at, "__low.*")
+    disputed = per_time.filter(~agree).select(*at)
+    return clean, records.join(disputed, at, "left_semi").dropDuplicates([spec.record_id])
 
 
 def _bucket(t: str | Column, width: str) -> Column:
@@ -69,7 +69,8 @@ def neighbours(df: DataFrame, key: str, t: str, cols: Sequence[str], width: str
     (key, time bucket) finds neighbours inside the bucket, and a window per key over a
     one-row-per-bucket summary supplies the neighbours across bucket boundaries.
     """
-    d = df.withColumn("__b", _bucket(t, width))
+    # one exchange serves the windows and the summary
+    d = df.withColumn("__b", _bucket(t, width)).repartition(key, "__b")
     w1 = Window.partitionBy(key, "__b").orderBy(t)
     local = d.select(
         *d.columns,

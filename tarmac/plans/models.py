@@ -1,7 +1,7 @@
 """Learned scores: the chance a flight is delayed, and unusual access to secured tables.
 
-Both run entirely in Spark. The delay model is an MLlib pipeline (categorical
-indexing, one-hot encoding, logistic regression trained by distributed L-BFGS).
+Both run entirely in Spark. The delay model is an MLlib pipeline (hashed
+categories, logistic regression trained by distributed L-BFGS).
 The access score compares each user's activity with robust population statistics
 (median and median absolute deviation from ``percentile_approx``), so one heavy
 user cannot hide by inflating the mean.
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,27 +24,26 @@ from tarmac.plans.reports import DELAYED
 DELAY_FEATURES = ("arrival_airport_code", "month", "ticket_type", "pilot_name")
 
 
-def delay_training_frame(flights: DataFrame) -> DataFrame:
-    """Staged flights with an airport, their categorical features and the delayed label."""
+def delay_frame(flights: DataFrame) -> DataFrame:
+    """Staged flights with an airport, their categorical features and the delayed label (null without a status)."""
     return flights.filter(F.col("arrival_airport_code").isNotNull()).select(
         "passenger_id", "departure_date", "arrival_airport_code", "flight_status",
         F.date_format("departure_date", "MM").alias("month"),
         F.coalesce("ticket_type", F.lit("(none)")).alias("ticket_type"),
         F.coalesce("pilot_name", F.lit("(none)")).alias("pilot_name"),
-        (F.col("flight_status") == DELAYED).cast("double").alias("label"),
-    ).fillna({"flight_status": "(none)"}).withColumn(
-        "label", F.coalesce(F.col("label"), F.lit(0.0))
+        (F.lower("flight_status") == DELAYED.lower()).cast("double").alias("label"),
     )
 
 
-def delay_pipeline(features: Sequence[str] = DELAY_FEATURES, reg: float = 0.01, max_iter: int = 50) -> Pipeline:
-    """Index each category (unseen ones map to an extra slot), one-hot, logistic regression."""
-    indexed = [f"{c}__idx" for c in features]
-    onehot = [f"{c}__vec" for c in features]
+def delay_training_frame(flights: DataFrame) -> DataFrame:
+    """The flights that a delay model can learn from: those with a status."""
+    return delay_frame(flights).filter(F.col("label").isNotNull())
+
+
+def delay_pipeline(features: Sequence[str] = DELAY_FEATURES, reg: float = 0.01, max_iter: int = 50, width: int = 1 << 14) -> Pipeline:
+    """Hash each category into one of ``width`` slots, so that the model's size doesn't grow with the data; logistic regression."""
     return Pipeline(stages=[
-        StringIndexer(inputCols=list(features), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, handleInvalid="keep"),
-        VectorAssembler(inputCols=onehot, outputCol="features"),
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=width),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter,
                            elasticNetParam=0.0, standardization=False),
     ])

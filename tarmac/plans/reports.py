@@ -8,7 +8,7 @@ the cleaned text, so 'on time' and 'On Time' differ.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import count_if, exact_pct
@@ -108,18 +108,11 @@ def pilot_on_time_ranking(fact: DataFrame, min_flights: int = 100) -> DataFrame:
     counted from a histogram of shares rather than a single-partition window.
     """
     stats = _pilot_stats(fact).filter(F.col("flights") >= min_flights)
-    # Shares have one decimal place, so there are at most 1001 distinct values: the
-    # histogram is read on the driver and each share's rank broadcast back.
-    hist = stats.groupBy("on_time_pct").agg(F.count(F.lit(1)).alias("n")).collect()
-    ranks, above = [], 0
-    for row in sorted(hist, key=lambda r: -r["on_time_pct"]):
-        ranks.append((float(row["on_time_pct"]), above + 1))
-        above += int(row["n"])
-    spark = fact.sparkSession
-    rank_df = spark.createDataFrame(ranks or [(0.0, 0)], "on_time_pct double, rank bigint")
-    return stats.join(F.broadcast(rank_df), "on_time_pct").select(
-        "pilot_name", "flights", "on_time", "on_time_pct", "rank"
-    )
+    # Shares have one decimal place, so the window runs over at most 1001 rows.
+    shares = stats.groupBy("on_time_pct").agg(F.count(F.lit(1)).alias("n"))
+    higher = Window.partitionBy(F.lit(0)).orderBy(F.col("on_time_pct").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = shares.select("on_time_pct", (F.coalesce(F.sum("n").over(higher), F.lit(0)) + 1).alias("rank"))
+    return stats.join(ranks, "on_time_pct").select("pilot_name", "flights", "on_time", "on_time_pct", "rank")
 
 
 def frequent_flyers(fact: DataFrame, k: int = 20) -> DataFrame:

@@ -6,8 +6,9 @@ Layout below a root folder (shared storage on a cluster):
     <root>/catalog/commits/               append-only log of published versions
     <root>/audit/etl_log/                 append-only load log
 
-A "replace" writes a new version folder and then appends commit rows naming it.
-Readers resolve a table through the newest commit, so several tables written by
+A "replace" writes a new version folder and then appends commit rows naming it; an
+"append" does the same, but its folder adds to the table's earlier ones.
+Readers resolve a table through its commits, so several tables written by
 one run become visible together (one append of one file), a failed run leaves the
 previous versions readable, and no plan ever overwrites a path it is reading.
 """
@@ -34,6 +35,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version_path", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("note", T.StringType()),
+    T.StructField("appended", T.BooleanType()),
 ])
 
 
@@ -85,6 +87,7 @@ class WrittenVersion:
     path: str
     rows: int
     note: str | None = None
+    appended: bool = False
 
 
 class Warehouse:
@@ -145,7 +148,7 @@ class Warehouse:
         """
         commit_id = uuid.uuid4().hex
         at = at or now()
-        rows = [(commit_id, at, v.layer, v.table, v.path, v.rows, v.note) for v in versions]
+        rows = [(commit_id, at, v.layer, v.table, v.path, v.rows, v.note, v.appended) for v in versions]
         (self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._commits_path()))
 
@@ -155,21 +158,33 @@ class Warehouse:
         self.publish([version])
         return version
 
+    def append(self, df: DataFrame, layer: str, table: str) -> WrittenVersion:
+        """Add the rows of ``df`` to the table; rows already there are neither read nor written."""
+        version = self.write_version(df, layer, table)
+        version.appended = True
+        self.publish([version])
+        return version
+
+    def parts(self, layer: str, table: str) -> list[WrittenVersion]:
+        """The written versions that make up a table: its newest replacement and all appended since, oldest first."""
+        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path())
+        rows = (commits.filter((F.col("layer") == layer) & (F.col("table_name") == table))
+                .orderBy("committed_at", "commit_id").collect())
+        found: list[WrittenVersion] = []
+        for r in rows:
+            found = found if r["appended"] else []
+            found.append(WrittenVersion(layer, table, r["version_path"], int(r["row_count"]), r["note"], bool(r["appended"])))
+        return found
+
     def current(self, layer: str, table: str) -> WrittenVersion | None:
         """The newest published version of a table, or None if it was never written."""
-        commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path())
-        row = (commits.filter((F.col("layer") == layer) & (F.col("table_name") == table))
-               .orderBy(F.col("committed_at").desc(), F.col("commit_id").desc())
-               .select("version_path", "row_count", "note").limit(1).collect())
-        if not row:
-            return None
-        return WrittenVersion(layer, table, row[0]["version_path"], int(row[0]["row_count"]), row[0]["note"])
+        return next(reversed(self.parts(layer, table)), None)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        version = self.current(layer, table)
-        if version is None:
+        parts = self.parts(layer, table)
+        if not parts:
             raise LookupError(f"table {layer}.{table} has no published version")
-        return self.spark.read.parquet(version.path)
+        return self.spark.read.parquet(*[p.path for p in parts])
 
     # ---- load log ---------------------------------------------------------------
     def etl_log_in_start_order(self) -> DataFrame:

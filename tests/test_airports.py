@@ -41,6 +41,20 @@ def test_load_by_load_equals_one_batch_and_reruns_add_nothing(spark):
     assert sorted(tuple(r) for r in wh.read("marts", "dim").collect()) == sorted(tuple(r) for r in one_pass.collect())
 
 
+def test_later_loads_append_and_known_loads_add_nothing(spark):
+    folder = data_dir("sf0.01")
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-") + "/w")
+    raw = flight_records(spark, folder)
+    middle = raw.agg(F.percentile_approx("_loaded_at", 0.3)).first()[0]
+    airports.append_airports(wh, raw.filter(F.col("_loaded_at") <= middle))
+    first = wh.parts("marts", "dim_airports_keyed")
+    for _ in range(2):
+        got = airports.incremental_airport_keys(spark, folder, wh)
+        assert_same_rows(got.collect(), duckdb_rows(statement("incremental_airport_keys"), folder))
+    parts = wh.parts("marts", "dim_airports_keyed")
+    assert parts[:len(first)] == first and parts[-1].rows == 0
+
+
 def test_dense_keys_are_dense_and_ordered(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v")).repartition(7)
     got = [tuple(r) for r in dense_keys(df, "k", ["v"], start=5).orderBy("k").collect()]
