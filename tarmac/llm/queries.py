@@ -21,8 +21,7 @@ def vocabulary_file(folder: str | None = None) -> bytes:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).filter(F.col("toxic").isNotNull())
-    lexicon = toxicity.learn_lexicon(docs.filter(~held_out()).join(labels, "doc_id"))
+    lexicon = toxicity.learn_lexicon(docs.filter(~held_out()), read_table(spark, data_dir, "labels", ["doc_id", "toxic"]))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_terms")
 

@@ -33,6 +33,15 @@ def bounded_sample(rows: DataFrame, key: str, by: str, size: int, seed: int = 0)
     return rows.filter(chosen).limit(total)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, size: int) -> DataFrame:
+    """Rows of ``docs`` with their ``label``, for at most ``size`` keys of each label; a key that repeats brings all its rows.
+
+    ``labels`` holds one row for each key of ``docs`` that may be chosen. Only the chosen keys, as few as the
+    sample, are sent to where the documents are read, so no text is shuffled.
+    """
+    return docs.join(F.broadcast(bounded_sample(labels.select(key, label), key, label, size)), key)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back, so that later steps don't depend on how it was made."""
     path = fresh_folder(rows.sparkSession, purpose)

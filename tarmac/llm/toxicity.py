@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import bounded_sample
+from tarmac.llm.texts import labelled_sample
 
 #: Look-alike letters of Cyrillic and Greek, each above the Latin letter that it imitates.
 _LOOKALIKES = "авекморстухіјѕԁɡһαβεικνορτυχ"
@@ -85,15 +85,17 @@ def weigh(matcher: ahocorasick.Automaton, text: str | None) -> tuple[float, floa
     return weight, 100 * weight / max(1, folded.count(" ") - 1), len(at)
 
 
-def learn_lexicon(labelled: DataFrame, key: str = "doc_id", per_class: int = 1500, longest: int = 20000, least: int = 8) -> Lexicon:
-    """Learn terms, exceptions and calibration from rows with ``text`` and ``toxic`` (0 or 1).
+def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_class: int = 1500, longest: int = 20000, least: int = 8) -> Lexicon:
+    """Learn terms, exceptions and calibration from documents and their ``labels`` (key and ``toxic``, 1 or 0).
 
     Fits on at most ``per_class`` rows of each label, taken from texts of up to ``longest``
     characters; terms need ``least`` toxic texts. Without toxic rows the lexicon is empty.
     """
-    sample = bounded_sample(labelled.filter(F.col("text").isNotNull()), key, "toxic", per_class)
+    known = labels.filter(F.col("toxic").isin(0, 1)).groupBy(key).agg(F.max("toxic").alias("toxic"))
+    known = docs.select(key).distinct().join(known, key)
+    sample = labelled_sample(docs.select(key, "text"), known, key, "toxic", per_class).filter(F.length("text") <= longest)
     rows: dict[int, list[str]] = {1: [], 0: []}
-    for text, label in sample.filter(F.length("text") <= longest).select("text", "toxic").distinct().collect():
+    for text, label in sample.select("text", "toxic").distinct().limit(2 * per_class).collect():
         rows[int(label == 1)].append(fold(text))
     if not rows[1]:
         return Lexicon({})

@@ -181,7 +181,7 @@ def test_toxicity_holds_out(spark):
             text[draw.randrange(40)] = draw.choice(["blorky", "snargle"])
         rows.append((i, " ".join(text), int(i % 3 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    lexicon = toxicity.learn_lexicon(table.filter("doc_id < 400"))
+    lexicon = toxicity.learn_lexicon(table.filter("doc_id < 400"), table)
     got = toxicity.score_toxicity(table.filter("doc_id >= 400"), lexicon).collect()
     assert all((r["toxicity"] >= 0.7) == bool(r["toxic"]) for r in got)
     odd = toxicity.score_toxicity(docs(spark, [*ODD, "you BL0RKY!"]), lexicon).orderBy("doc_id").collect()
