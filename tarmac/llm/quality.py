@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import bounded_sample
+from tarmac.llm.texts import labelled_sample
 
 #: Kinds of bytes: other, lower case, upper case, digit, space, line break, sentence sign, sign, part of a longer character.
 _KINDS = np.full(256, 7, dtype=np.uint8)
@@ -109,11 +109,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", colum
     Fits on at most ``sample`` rows of each label and as many without one. None if the labels lack one of the two classes.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).groupBy(key).agg(F.max("quality").alias("known_quality"))
-    rows = docs.select(key, "text", *columns).join(known, key, "left").withColumn("known_quality", F.coalesce("known_quality", F.lit(-1)))
-    chosen = bounded_sample(rows, key, "known_quality", sample)
+    known = docs.select(key).distinct().join(known, key, "left").fillna(-1, ["known_quality"])
+    chosen = labelled_sample(docs.select(key, "text", *columns), known, key, "known_quality", sample)
 
     features = F.arrow_udf(lambda texts: pa.array([content_features(t.as_py()) for t in texts], pa.list_(pa.float64())), "array<double>")
-    got = chosen.select(features("text"), F.struct(*columns), "known_quality", F.xxhash64(key).alias("h")).orderBy("h").collect()
+    got = chosen.select(features("text"), F.struct(*columns), "known_quality", F.xxhash64(key).alias("h")).orderBy("h").limit(3 * sample).collect()
     y = np.array([r[2] for r in got], dtype=int)
     if not {0, 1} <= set(y.tolist()):
         return None
