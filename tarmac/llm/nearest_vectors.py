@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -87,15 +88,17 @@ class Forest:
 
 
 def grow_forest(vectors: DataFrame, trees: int, leaf: int, sample: int, seed: int = 5) -> Forest:
-    """Grow trees on at most ``sample`` vectors (column ``vector``) so that a leaf holds about ``leaf`` of all vectors, but 8 of the sample at least."""
+    """Grow trees on at most ``sample`` vectors (columns ``vector`` and ``ids``) so that a leaf holds about ``leaf`` of all vectors, but 8 of the sample at least."""
     total = vectors.count()
     order = F.xxhash64(F.lit(seed), "vector")
     cut = vectors.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    rows = np.array([r[0] for r in vectors.filter(order <= F.lit(cut)).select("vector").limit(sample).collect()], dtype=float)
-    rows = rows.reshape(len(rows), -1)
+    got = vectors.filter(order <= F.lit(cut)).select("vector", F.col("ids")[0]).limit(sample).collect()
+    rows = np.array([r[0] for r in got], dtype=float).reshape(len(got), -1)
     depth = max(0, int(np.log2(max(1, min(total / leaf, len(rows) / 8)))))
     draw = np.random.default_rng(seed)
-    return Forest([Tree.grow(rows, depth, draw) for _ in range(trees)], rows)
+    # of vectors that share a key one stays in the sample, so that k + 1 of its vectors are k + 1 neighbours
+    single = np.unique([r[1] for r in got], return_index=True)[1]
+    return Forest([Tree.grow(rows, depth, draw) for _ in range(trees)], rows[single])
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20, trees: int = 4, leaf: int = 400, share: float = 1.25, sample: int = 20_000) -> DataFrame:
@@ -105,6 +108,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
     neighbour. A query searches ``share`` of one tree's leaves, spread over all trees; higher finds more. The trees
     are grown on at most ``sample`` vectors and hold every one. Vectors that are null, zero, of another length than
     most, or hold null or non-finite parts take no part, and neither do rows without a key.
+    A key is listed once for a query, with its best score.
     Equal vectors are stored once with their ``k`` + 1 smallest keys, so common ones fill no leaf.
     """
     def clean(rows: DataFrame) -> DataFrame:
@@ -139,7 +143,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
         .select("vector", F.lit(None).cast("array<long>").alias("ids"), F.col("id").alias("query"), "s.bound", F.explode("s.leaves").alias("task"))
     )
     near = by_task(held.union(sought), lambda t: _compare(t, size, k), "query long, id long, score double")
-    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "id"))), 1, k)
+    near = near.repartition("query").groupBy("query", "id").agg(F.max("score").alias("score"))
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))), 1, k)
     return near.groupBy("query").agg(best.alias("best")).select(F.col("query").alias("query_id"), F.posexplode("best").alias("at", "x")).select(
         "query_id", (F.col("at") + 1).alias("rank"), F.col("x.id").alias(key), (-F.col("x.far")).alias("score"))
 
@@ -154,7 +159,11 @@ def _leaves(forest: list[Tree], vectors: np.ndarray) -> pa.Array:
 
 
 def _compare(rows: pa.Table, size: int, k: int) -> pa.Table:
-    """The ``k`` best candidates of each query in each leaf."""
+    """The ``k`` best candidates of each query in the leaves at hand.
+
+    One matrix product finds them. Its last bits depend on how many rows it has, so the candidates
+    are scored again one by one: a vector then has the same score in every leaf.
+    """
     rows = rows.combine_chunks()
     task, asked = rows["task"].to_numpy(), rows["query"].is_valid().to_numpy()
     vectors = _matrix(rows["vector"].chunk(0) if rows.num_rows else pa.array([], pa.list_(pa.float64())), size)
@@ -166,21 +175,31 @@ def _compare(rows: pa.Table, size: int, k: int) -> pa.Table:
         if not len(queries) or not len(points):
             continue
         ids = rows["ids"].take(points).to_pylist()
+        # vectors that share a key are one neighbour, so as many more are looked at
+        most = k + sum(map(len, ids)) - len({x for own in ids for x in own})
+        longest = np.linalg.norm(vectors[points], axis=1).max()
         for at in range(0, len(queries), 512):
             part = queries[at:at + 512]
             scores = np.einsum("ij,kj->ik", vectors[part], vectors[points], optimize=True)
-            for q, bound, own in zip(rows["query"].take(part).to_pylist(), rows["bound"].take(part).to_pylist(), scores, strict=True):
-                top = own >= bound
-                if np.count_nonzero(top) > k + 1:
-                    top = own >= np.partition(own, -k - 1)[-k - 1]
-                near = sorted((-own[i], x) for i in np.flatnonzero(top) for x in ids[i] if x != q)[:k]
-                out += [(q, x, -s) for s, x in near]
+            slack = 4 * size * np.finfo(float).eps * longest * np.linalg.norm(vectors[part], axis=1)
+            for at_q, q, bound, own, off in zip(part, rows["query"].take(part).to_pylist(), rows["bound"].take(part).to_pylist(), scores, slack, strict=True):
+                top = own >= bound - off
+                if np.count_nonzero(top) > most + 1:
+                    top = own >= np.partition(own, -most - 1)[-most - 1] - off
+                top = np.flatnonzero(top)
+                exact = np.einsum("ij,j->i", vectors[points[top]], vectors[at_q])
+                near: dict[int, float] = {}
+                for far, x in sorted((-s, x) for i, s in zip(top, exact.tolist(), strict=True) for x in ids[i] if x != q):
+                    near.setdefault(x, -far)
+                out += [(q, x, s) for x, s in islice(near.items(), k)]
     q, x, s = (np.array(column) for column in zip(*out, strict=True)) if out else (np.empty(0),) * 3
     # a query's leaves overlap, so only its best different candidates of all leaves here go on
-    order = np.lexsort((x, -s, q))
+    order = np.lexsort((-s, x, q))
     q, x, s = q[order], x[order], s[order]
     new = np.append(True, (q[1:] != q[:-1]) | (x[1:] != x[:-1]))[:len(q)]
     q, x, s = q[new], x[new], s[new]
+    order = np.lexsort((x, -s, q))
+    q, x, s = q[order], x[order], s[order]
     first = np.repeat(_bounds(q)[:-1], np.diff(_bounds(q))) if len(q) else np.empty(0, np.int64)
     best = np.arange(len(q)) - first < k
     return pa.table({"query": pa.array(q[best].astype(np.int64)), "id": pa.array(x[best].astype(np.int64)), "score": pa.array(s[best].astype(float))})

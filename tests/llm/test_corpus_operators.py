@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,36 @@ def test_neighbours_reach_most_of_the_exact_ones(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_neighbours_are_listed_once(spark):
+    v = np.random.default_rng(1).standard_normal((2000, 48))
+    # key 7 has 30 vectors near that of key 0
+    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(7, (v[0] * (2 + i / 100)).tolist()) for i in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    got = nearest_vectors.nearest_vectors(table, table.filter("vec_id % 100 = 0"), k=10, leaf=300, sample=500).collect()
+    found = {}
+    for r in got:
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert [len(found[q]) for q in range(0, 2000, 100)] == [10] * 20 and len(got) == 200
+
+
+def test_a_vector_scores_the_same_in_every_leaf():
+    v = np.random.default_rng(2).standard_normal((700, 48))
+
+    def leaf(task: int, queries: range, points: range) -> list[dict]:
+        held = [{"task": task, "vector": v[i].tolist(), "ids": [i], "query": None, "bound": None} for i in points]
+        return held + [{"task": task, "vector": v[i].tolist(), "ids": None, "query": i, "bound": -1e9} for i in queries]
+
+    kinds = pa.schema([("task", pa.int64()), ("vector", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())), ("query", pa.int64()), ("bound", pa.float64())])
+    leaves = [leaf(0, range(1), range(100, 117)), leaf(1, range(50), range(100, 203)), leaf(2, range(3), range(100, 611))]
+    apart = [nearest_vectors._compare(pa.Table.from_pylist(x, kinds), 48, 600).to_pylist() for x in leaves]
+    scores = {}
+    for r in (r for x in apart for r in x):
+        scores.setdefault((r["query"], r["id"]), set()).add(r["score"])
+    assert all(len(x) == 1 for x in scores.values())
+    together = nearest_vectors._compare(pa.Table.from_pylist([r for x in leaves for r in x], kinds), 48, 600)
+    assert together.num_rows == len(scores)
+
+
 def test_passages_are_found_with_edits(spark):
     draw = random.Random(6)
     passage = words(draw, 40)
