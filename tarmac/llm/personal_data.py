@@ -1,6 +1,7 @@
 """Personal data in texts: strict formats first, then identifiers that stand where such data stands.
 
-Four kinds are found by format. These seeds teach lexical patterns (the two words before them).
+Four kinds are found by format. These seeds teach lexical patterns: the word before them, as after a
+label (``Tel:``), and the two words before them, as in a sentence.
 Patterns and loosely formatted candidates form a graph: a pattern is as sure as the share of its
 different instances that are known to be of its kind, and a candidate as sure as the patterns it
 follows. After some rounds, candidates that reliable patterns point at count as personal data too.
@@ -22,8 +23,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Loose formats of candidates, tried in this order: an address with its sign spelt out, a longer number, a shorter one.
 _LOOSE = re.compile(r"(?P<email>[\w.%+-]+ ?(?:\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)+)|(?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){11,18})(?![\w-])|(?<![\w.])(?P<phone>\(?[0-9](?:[ ().-]{0,2}[0-9]){6,10})(?![\w-])")
-_BEFORE = re.compile(r"(\S+)\s+(\S+)\s*\Z")
-_SPAN = "array<struct<kind: string, start: int, end: int, context: string, value: string>>"
+_SPAN = "array<struct<kind: string, start: int, end: int, contexts: array<string>, value: string>>"
 
 
 def luhn(digits: str) -> bool:
@@ -56,14 +56,14 @@ def strict_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def mentions(text: str | None) -> tuple[list[dict], list[dict]]:
-    """Strict spans and loose candidates beside them, each with the two words before it and its value."""
+    """Strict spans and loose candidates beside them, each with its contexts (the word and the two words before it) and its value."""
     if not text:
         return [], []
     found = strict_spans(text)
 
     def row(kind: str, start: int, end: int) -> dict:
-        before = _BEFORE.search(text[max(0, start - 80):start])
-        return {"kind": kind, "start": start, "end": end, "context": " ".join(before.groups()).lower() if before else None, "value": text[start:end].lower()}
+        before = text[max(0, start - 80):start].lower().split()[-2:]
+        return {"kind": kind, "start": start, "end": end, "contexts": [" ".join(before[-n:]) for n in range(1, len(before) + 1)], "value": text[start:end].lower()}
 
     loose = [(m.lastgroup, *m.span()) for m in _LOOSE.finditer(text)]
     taken = [(s, e) for s, _, e in found]
@@ -79,7 +79,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, sup
     """
     @F.arrow_udf(f"struct<strict: {_SPAN}, loose: {_SPAN}>")
     def read(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("value", pa.string())]))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("contexts", pa.list_(pa.string())), ("value", pa.string())]))
         found = [mentions(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([x[i] for x in found], kind) for i in (0, 1)], ["strict", "loose"])
 
@@ -94,7 +94,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, sup
     mark = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
     learned = (
         found.select(mark.alias("span_mark"), "found_spans").filter(F.size("found_spans.loose") > 0)
-        .select("span_mark", F.explode("found_spans.loose").alias("x")).select("span_mark", "x.*").join(patterns, ["kind", "context"])
+        .select("span_mark", F.explode("found_spans.loose").alias("x")).select("span_mark", "x.*", F.explode("x.contexts").alias("context")).join(patterns, ["kind", "context"])
         .groupBy("span_mark").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("span_learned"))
     )
     joined = found.withColumn("span_mark", mark).join(learned, "span_mark", "left")
@@ -104,10 +104,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", rounds: int = 3, sup
 def learn_patterns(found: DataFrame, rounds: int, support: int, sure: float) -> DataFrame | None:
     """The (kind, context) pairs that reliably precede personal data; None if no candidate could follow any."""
     def pairs(which: str, known: bool) -> Column:
-        return F.transform(f"found_spans.{which}", lambda s: F.struct(s.kind, s.context, s.value, F.lit(known).alias("known")))
+        return F.transform(f"found_spans.{which}", lambda s: F.struct(s.kind.alias("kind"), s.contexts.alias("contexts"), s.value.alias("value"), F.lit(known).alias("known")))
 
     both = F.concat(pairs("strict", True), pairs("loose", False))
-    graph = found.select(F.explode(both).alias("x")).select("x.*").toDF("kind", "context", "value", "known").filter("context IS NOT NULL").distinct().checkpoint()
+    graph = found.select(F.explode(both).alias("x")).select("x.kind", F.explode("x.contexts").alias("context"), "x.value", "x.known").distinct().checkpoint()
     loose = graph.filter("NOT known").select("context").distinct()
     graph = graph.join(loose, "context", "left_semi").checkpoint()
     if graph.filter("known").isEmpty():

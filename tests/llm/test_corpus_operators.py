@@ -204,6 +204,14 @@ def test_personal_data_by_format_and_by_context(spark):
     assert redacted.filter("doc_id = 6").first()["text"] == "write <email>, <ip> or 300.1.1.1" and len(redacted.columns) == 6
 
 
+def test_personal_data_after_one_word_labels(spark):
+    draw = random.Random(12)
+    texts = [f"{words(draw, 5)}. Tel: +1 (988) 555-24{i}" for i in range(10, 20)]
+    texts += ["Tel: 555-1234-77", "the end. Tel: 555-1234-78 or so", "room 555-1234-79 here"]
+    redacted = personal_data.redact(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in redacted[-3:]] == ["Tel: <phone>", "the end. Tel: <phone> or so", "room 555-1234-79 here"]
+
+
 def test_toxicity_holds_out(spark):
     draw, rows = random.Random(3), []
     for i in range(600):
