@@ -232,9 +232,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One document of each group, the one with the smallest key, and all that stand alone; columns stay as they are.
 
-    Rows that repeat both key and text count as one document.
+    Rows that repeat both key and text count as one document, rows that repeat only the key as several.
     """
-    found = near_duplicates(docs, key, text, **options)
-    dropped = found.filter(~F.col("kept")).select(F.col(key).alias("dropped_key")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("dropped_key"), F.xxhash64(text).alias("text_mark"))
-    return rows.join(dropped, "dropped_key", "left_anti").dropDuplicates(["dropped_key", "text_mark"]).select("row.*")
+    mark = F.xxhash64(text).alias("text_mark")
+    document = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), mark)).alias("document")
+    found = near_duplicates(docs.select(document, F.col(text).alias("text")), "document", "text", **options)
+    dropped = found.filter(~F.col("kept")).select("document").distinct()
+    rows = docs.select(F.struct("*").alias("row"), document, mark)
+    return rows.join(dropped, "document", "left_anti").dropDuplicates(["document", "text_mark"]).select("row.*")

@@ -85,6 +85,14 @@ def test_near_duplicates_match_brute_force(spark, parts):
     assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(set(group)) and "node" in kept.columns
 
 
+def test_a_copy_does_not_take_other_rows_of_its_key_along(spark):
+    draw = random.Random(13)
+    first, other = words(draw, 80), words(draw, 80)
+    rows = [(1, first), (2, first + " new"), (2, other), (3, None), (None, other + " new"), (None, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {rows[0], *rows[2:]}
+
+
 @pytest.mark.parametrize("mass", [8_000_000, 1000])
 def test_repeated_passages_match_brute_force(spark, mass):
     draw, texts = random.Random(5), list(ODD)
