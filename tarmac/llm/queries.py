@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language, nearest_vectors, near_duplicates, personal_data, quality, repeated_passages, sharding, subword, toxicity
+from tarmac.llm import decontamination, language, manifest, nearest_vectors, near_duplicates, personal_data, quality, repeated_passages, sharding, subword, toxicity, vector_duplicates
 from tarmac.llm.texts import held_out
 from tarmac.sources.tables import read_table
 
@@ -96,3 +97,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     found = decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
     return found.select("doc_id", F.explode("passages").alias("x")).select("doc_id", "x.*")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document's place in the manifest, and verify a copy in which a fifth of the texts lost their capitals."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = docs.select("doc_id", "source", manifest.record_digest(*fields, "text").alias("digest"), manifest.record_digest(*fields, changed).alias("found"))
+    return manifest.merkle_proofs(leaves).select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
+
+
+def near_duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label that point almost the same way."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]), cosine=0.93)
