@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import decontamination, language, manifest, nearest_vectors, near_duplicates, personal_data, quality, repeated_passages, sharding, subword, toxicity, vector_duplicates
+from tarmac.llm import collocations, decontamination, language, manifest, nearest_vectors, near_duplicates, personal_data, quality, repeated_passages, sharding, subword, toxicity, vector_duplicates
 from tarmac.llm.texts import held_out
 from tarmac.sources.tables import read_table
 
@@ -108,6 +108,11 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.merkle_proofs(leaves).select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified")
 
 
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2000 strongest phrases."""
+    return collocations.collocations(read_table(spark, data_dir, "documents", ["lang", "text"]))
+
+
 def near_duplicate_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings of one label that point almost the same way."""
     return vector_duplicates.near_duplicate_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding", "label"]), cosine=0.93)
