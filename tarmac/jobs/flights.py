@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import exact_pct
-from tarmac.plans import loads, reports, star
+from tarmac.plans import increments, loads, reports, star
 from tarmac.plans.staging import staged_airports as stage_airports
 from tarmac.plans.staging import staged_flights as stage_flights
 from tarmac.plans.staging import staged_passengers as stage_passengers
@@ -85,6 +85,13 @@ def load_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.mart_counts_frame(wh, result)
 
 
+def incremental_mart_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Bring standing marts up to date, one run per month of loads; return what each run added."""
+    wh = warehouse or new_warehouse(spark)
+    increments.add_months(wh, _raw(spark, data_dir))
+    return increments.finished_runs(wh).withColumnRenamed("run", "load_month")
+
+
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw table and of the three marts the raw rows produce.
 

@@ -4,6 +4,7 @@ Each ``<job>.sql`` file is the body of one SELECT named after the job it checks.
 It may read the input tables and these common table expressions, which the
 statement builder puts in front of it:
 
+  cleaned_records                            every raw row, its values cleaned
   stg_passengers, stg_airports, stg_flights  the staged relations
   fact_rows                                  the fact at full grain: each flight
                                              paired with every passenger row and
@@ -39,6 +40,13 @@ def pct(part: str, whole: str) -> str:
 
 
 STAGING_CTES = f"""
+cleaned_records AS (
+  SELECT {clean('passenger_id')} AS clean_passenger_id, {clean('first_name')} AS clean_first_name, {clean('last_name')} AS clean_last_name,
+         upper({clean('gender')}) AS clean_gender, {whole_number(clean('age'))} AS clean_age, {clean('nationality')} AS clean_nationality,
+         {clean('arrival_airport')} AS clean_airport_code, {clean('airport_name')} AS clean_airport_name,
+         upper({clean('airport_country_code')}) AS clean_country_code, {clean('country_name')} AS clean_country_name,
+         upper({clean('airport_continent')}) AS clean_continent_code, {clean('continents')} AS clean_continent_name, _loaded_at
+  FROM flight_records),
 stg_passengers AS (
   SELECT DISTINCT {clean('passenger_id')} AS passenger_id, {clean('first_name')} AS first_name,
          {clean('last_name')} AS last_name, upper({clean('gender')}) AS gender,

@@ -9,7 +9,9 @@ FAILED rows with the error message before the error is raised again.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -107,6 +109,24 @@ def load_with_quarantine(
     )
 
 
+@contextmanager
+def log_mart_load(wh: Warehouse, start: dt.datetime) -> Iterator[dict[str, int]]:
+    """Log a mart load when the block ends: the counts that it put in, or FAILED rows and the error, which goes on."""
+    counts: dict[str, int] = {}
+
+    def log(status: str, error: str | None = None) -> None:
+        end = now()
+        wh.append_log([_log_entry("sp_load_marts", "MARTS", t, "INSERT", counts.get(t, 0), status, start, end, error) for t in MART_TABLES])
+
+    try:
+        yield counts
+    except Exception as exc:
+        counts.clear()
+        log("FAILED", str(exc))
+        raise
+    log("SUCCESS")
+
+
 def load_marts(wh: Warehouse, raw: DataFrame) -> LoadResult:
     """Fully reload both dimensions and the fact from ``raw``; publish all three together.
 

@@ -158,10 +158,24 @@ class Warehouse:
         self.publish([version])
         return version
 
-    def append(self, df: DataFrame, layer: str, table: str) -> WrittenVersion:
-        """Add the rows of ``df`` to the table; rows already there are neither read nor written."""
+    def write_addition(self, df: DataFrame, layer: str, table: str, note: str | None = None, defaults: dict[str, Column] | None = None) -> WrittenVersion:
+        """Write rows that add to the table once published; earlier rows are neither read nor written.
+
+        Columns go to the table's columns of the same name, in any order. Those that ``df`` lacks take
+        their default, or null; one that the table doesn't have is an error.
+        """
+        if parts := self.parts(layer, table):
+            schema = self.spark.read.parquet(parts[0].path).schema
+            if unknown := [c for c in df.columns if c not in schema.names]:
+                raise ValueError(f"table {layer}.{table} has no column {', '.join(unknown)}")
+            df = align_to_schema(df, schema, defaults)
         version = self.write_version(df, layer, table)
-        version.appended = True
+        version.appended, version.note = True, note
+        return version
+
+    def append(self, df: DataFrame, layer: str, table: str, defaults: dict[str, Column] | None = None) -> WrittenVersion:
+        """``write_addition`` and publish it."""
+        version = self.write_addition(df, layer, table, defaults=defaults)
         self.publish([version])
         return version
 
@@ -184,7 +198,11 @@ class Warehouse:
         parts = self.parts(layer, table)
         if not parts:
             raise LookupError(f"table {layer}.{table} has no published version")
-        return self.spark.read.parquet(*[p.path for p in parts])
+        return self.read_versions(parts)
+
+    def read_versions(self, versions: Sequence[WrittenVersion]) -> DataFrame:
+        """The rows of written versions of one table, published or not."""
+        return self.spark.read.parquet(*[v.path for v in versions])
 
     # ---- load log ---------------------------------------------------------------
     def etl_log_in_start_order(self) -> DataFrame:
