@@ -37,6 +37,11 @@ def top_scanning_users(spark: SparkSession, data_dir: str, now: dt.datetime = AU
     return audit.top_scanners(_successful(spark, data_dir, now))
 
 
+def access_sessions(spark: SparkSession, data_dir: str, now: dt.datetime = AUDIT_NOW) -> DataFrame:
+    """Each user's warehouse queries of the audit window, grouped into sessions."""
+    return audit.access_sessions(audit.warehouse_queries(query_history(spark, data_dir), WAREHOUSE_DATABASE, now, AUDIT_DAYS))
+
+
 def unscoped_role_queries(spark: SparkSession, data_dir: str, now: dt.datetime = AUDIT_NOW) -> DataFrame:
     """Warehouse queries of the audit window run under roles the row policy does not know."""
     queries = audit.warehouse_queries(query_history(spark, data_dir), WAREHOUSE_DATABASE, now, AUDIT_DAYS)

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import exact_pct
-from tarmac.plans import increments, loads, reports, star
+from tarmac.plans import deliveries, increments, loads, reports, settled, star
+from tarmac.plans.staging import airport_records, passenger_records
 from tarmac.plans.staging import staged_airports as stage_airports
 from tarmac.plans.staging import staged_flights as stage_flights
 from tarmac.plans.staging import staged_passengers as stage_passengers
+from tarmac.schemas import AIRPORT_COLUMNS, PASSENGER_COLUMNS
 from tarmac.session import fresh_folder
 from tarmac.sources.tables import flight_records
 from tarmac.warehouse import Warehouse, now
@@ -92,6 +94,33 @@ def incremental_mart_load(spark: SparkSession, data_dir: str, warehouse: Warehou
     return increments.finished_runs(wh).withColumnRenamed("run", "load_month")
 
 
+def replace_reloaded_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Apply all deliveries to a standing flight table, a reloaded file replacing its earlier rows; return the table."""
+    wh = warehouse or new_warehouse(spark)
+    deliveries.apply_deliveries(wh, _raw(spark, data_dir))
+    return deliveries.current_flights(wh)
+
+
+def single_record_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write marts with one row per passenger id, airport code and flight; return the flights with both records."""
+    wh, raw, start = new_warehouse(spark), _raw(spark, data_dir), now()
+    people = settled.most_frequent(passenger_records(raw), "passenger_id", PASSENGER_COLUMNS)
+    places = settled.most_frequent(airport_records(raw), "airport_code", AIRPORT_COLUMNS)
+    dims = [wh.write_version(star.passenger_dimension(people, start), "marts", "dim_passengers"), wh.write_version(star.airport_dimension(places), "marts", "dim_airports")]
+    fact = star.flight_fact(stage_flights(raw), *[wh.read_versions([d]) for d in dims], start)
+    wh.publish([*dims, wh.write_version(fact, "marts", "fact_flights")])
+    view = star.fact_view(*[wh.read("marts", t) for t in ("fact_flights", "dim_airports", "dim_passengers")], AIRPORT_COLUMNS, PASSENGER_COLUMNS)
+    return view.select(*PASSENGER_COLUMNS, *AIRPORT_COLUMNS, "departure_date", "pilot_name", "flight_status", "ticket_type", "passenger_status")
+
+
+def on_time_report_for_month(spark: SparkSession, data_dir: str, month: str = "2024-03") -> DataFrame:
+    """The ten busiest airports of one departure month ('yyyy-MM'), from a fact stored by month."""
+    wh = new_warehouse(spark)
+    loads.load_marts(wh, _raw(spark, data_dir), by_month=True)
+    fact = wh.read("marts", "fact_flights").filter(F.col("departure_month") == int(month.replace("-", "")))
+    return reports.on_time_report(star.fact_view(fact, wh.read("marts", "dim_airports"), airport_cols=["airport_name", "country_name"]))
+
+
 def mart_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw table and of the three marts the raw rows produce.
 

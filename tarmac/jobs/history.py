@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.jobs.flights import new_warehouse
@@ -14,8 +16,11 @@ from tarmac.plans.staging import staged_flights
 from tarmac.schemas import DIM_PASSENGERS, PASSENGER_TRACKED
 from tarmac.session import fresh_folder
 from tarmac.sources.tables import flight_records, passenger_changes
+from tarmac.warehouse import Warehouse, WrittenVersion
 
 SPEC = hist.HistorySpec(key="passenger_id", tracked=PASSENGER_TRACKED)
+CHANGE_COLUMNS = ("change_id", "passenger_id", *PASSENGER_TRACKED, "changed_at", "received_at")
+REPLAYED = "dim_passengers_replayed"
 AS_OF = dt.datetime(2024, 4, 1)
 RETENTION_NOW = dt.datetime(2024, 7, 1)
 RETENTION_DAYS = 30
@@ -82,112 +87,61 @@ def passenger_changes_between(
     return keyed_diff(hist.as_of(versions, t1), hist.as_of(versions, t2), ["passenger_id"], list(PASSENGER_TRACKED))
 
 
-def _state_frame(versions: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Versions and conflicting records as one frame, told apart by ``_kind``."""
-    v = versions.select(*DIM_PASSENGERS).withColumn("_kind", F.lit("version"))
-    c = conflicts.select(
-        F.lit(None).cast("bigint").alias(SPEC.surrogate), "passenger_id", *PASSENGER_TRACKED,
-        F.lit(None).cast("timestamp_ntz").alias("_valid_from"), F.lit(None).cast("timestamp_ntz").alias("_valid_to"),
-        F.lit(None).cast("boolean").alias("_is_current"), F.lit("conflict").alias("_kind"),
-        "change_id", "changed_at", "received_at",
-    )
-    return v.unionByName(c, allowMissingColumns=True)
+def _rebuilt(wh: Warehouse) -> DataFrame:
+    """Each passenger's rows from the latest batch that rebuilt it."""
+    rows = wh.read("marts", REPLAYED)
+    latest = rows.groupBy(SPEC.key).agg(F.max("_batch").alias("_batch"))
+    return rows.join(latest, [SPEC.key, "_batch"], "left_semi")
 
 
-def replay_passenger_history(wh, changes: DataFrame, batch_col: str, batches: list) -> None:
-    """Merge ``changes`` batch by batch (rows with ``batch_col`` equal to each value, in order).
+def replay_passenger_history(wh: Warehouse, changes: DataFrame, batch_col: str, batches: Sequence, at_once: int = 8) -> None:
+    """Merge ``changes`` batch by batch (rows with ``batch_col`` equal to each value, in order) into the stored history.
 
-    Each batch is merged into the history the previous ones left: its passengers are
-    rebuilt from every record received up to and including the batch. Each batch is one
-    write: the merged versions and the conflicting records go into one new version of
-    the ``dim_passengers_state`` table (partitioned by kind), and a commit publishes it.
-    A reader never sees a half-merged batch, and a stopped replay resumes from the last
-    published batch. The largest key is read back from the written version.
-    """
-    spark = wh.spark
-    empty = _state_frame(spark.createDataFrame([], versions_schema(changes)), changes.limit(0))
-    current = wh.current("marts", "dim_passengers_state")
-    if current is None:
-        current = wh.write_version(empty, "marts", "dim_passengers_state", ["_kind"])
-        wh.publish([current])
-    # Batches up to the one noted in the last commit are done: a restart resumes after
-    # it, and asking for the last batch again changes nothing.
-    batches = list(batches)
-    if current.note is not None and batches:
-        last = _batch_value(current.note, batches[0])
-        batches = [b for b in batches if b > last]
-    key_base = None
-    for b in batches:
-        state = spark.read.schema(empty.schema).parquet(current.path)
-        history = state.filter(F.col("_kind") == "version").select(*DIM_PASSENGERS)
-        if key_base is None:
-            key_base = history.agg(F.max(SPEC.surrogate)).collect()[0][0] or 0
-        batch = changes.filter(F.col(batch_col) == F.lit(b)).drop(batch_col)
-        received = changes.filter(F.col(batch_col) <= F.lit(b)).drop(batch_col)
-        merged, conflicts = hist.merge_batch(history, received, batch, SPEC, key_base)
-        kept_conflicts = state.filter(F.col("_kind") == "conflict").join(
-            batch.select(SPEC.key).distinct(), SPEC.key, "left_anti")
-        frame = _state_frame(merged, conflicts).unionByName(kept_conflicts)
-        current, metrics = wh.write_version_with(
-            frame, "marts", "dim_passengers_state", {"max_key": F.max(SPEC.surrogate)}, ["_kind"])
-        key_base = max(key_base, metrics["max_key"] or 0)
-        current.note = _batch_text(b)
-        wh.publish([current])
-
-
-def _batch_text(b) -> str:
-    return b.isoformat() if isinstance(b, dt.date) else str(b)
-
-
-def _batch_value(text: str, like):
-    """The stored batch value, in the type of the batches being replayed."""
-    if isinstance(like, dt.date):
-        return dt.date.fromisoformat(text)
-    return type(like)(text)
-
-
-def arrival_waves(changes: DataFrame) -> DataFrame:
-    """Tag each record with its passenger's arrival-day rank (1 = the passenger's first day).
-
-    Passengers' histories are independent, so the k-th arrival day of every passenger
-    can be merged in one batch: each passenger still sees its days merged one at a
-    time, in order, exactly as a day-by-day replay would, but the number of batches is
-    the largest number of arrival days of any one passenger. The rank is a window over
-    distinct (passenger, day) pairs.
+    A batch rebuilds the passengers that it names, from all their records received by then, so a late record splits or
+    closes versions as needed. Only their rows are written, as an addition to the table; readers take each passenger's
+    latest batch. The batch is published under its own name: a stopped replay goes on after the last published batch,
+    and asking for a finished one changes nothing.
+
+    A batch needs the records before it, not what earlier batches wrote, so ``at_once`` of them are
+    written side by side. They are published in order.
     """
-    day = F.to_date("received_at").alias("__day")
-    days = changes.select(SPEC.key, day).distinct()
-    ranked = days.withColumn("__wave", F.row_number().over(Window.partitionBy(SPEC.key).orderBy("__day")))
-    return changes.withColumn("__day", day).join(ranked, [SPEC.key, "__day"]).drop("__day")
+    done = wh.current("marts", REPLAYED)
 
+    def merge(batch) -> WrittenVersion:
+        named = changes.filter(F.col(batch_col) == F.lit(batch)).select(SPEC.key)
+        received = changes.filter(F.col(batch_col) <= F.lit(batch)).drop(batch_col).join(named, SPEC.key, "left_semi")
+        rows = hist.rebuild(received.select(*CHANGE_COLUMNS), SPEC).withColumn("_batch", F.lit(str(batch)))
+        version = wh.write_version(rows, "marts", REPLAYED)
+        version.appended, version.note = True, str(batch)
+        return version
 
-def stored_history(wh) -> DataFrame:
-    """The versions of the replayed history (the state table without conflict rows)."""
-    return wh.read("marts", "dim_passengers_state").filter(F.col("_kind") == "version").select(*DIM_PASSENGERS)
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        for version in pool.map(merge, [b for b in batches if done is None or str(b) > done.note]):
+            wh.publish([version])
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def stored_conflicts(wh) -> DataFrame:
-    """The conflicting change records set aside by the replayed history."""
-    return (wh.read("marts", "dim_passengers_state").filter(F.col("_kind") == "conflict")
-            .select("change_id", "passenger_id", *PASSENGER_TRACKED, "changed_at", "received_at"))
+def stored_history(wh: Warehouse) -> DataFrame:
+    """The versions of the replayed history."""
+    return _rebuilt(wh).filter(F.col("_valid_from").isNotNull()).select(*DIM_PASSENGERS)
 
 
-def versions_schema(changes: DataFrame):
-    """The schema of the versioned passenger dimension built from ``changes``."""
-    versions = hist.versions_from_records(changes.select("passenger_id", *PASSENGER_TRACKED, "changed_at"), SPEC)
-    return versions.withColumn(SPEC.surrogate, F.lit(0).cast("bigint")).select(*DIM_PASSENGERS).schema
+def stored_conflicts(wh: Warehouse) -> DataFrame:
+    """The conflicting change records that the replayed history set aside."""
+    return _rebuilt(wh).filter(F.col("_valid_from").isNull()).select(*CHANGE_COLUMNS)
 
 
-def passenger_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the change records by arrival day into the history; return the result.
+def passenger_history_replay(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the change records into the stored history by the calendar day they arrived; return the history.
 
-    Copies of a record are dropped once, the records are tagged with arrival waves and
-    written (so every batch reads a stable input), then merged wave by wave.
+    The records are first stored by day, so that a batch reads only what had arrived by then.
     """
-    wh = new_warehouse(spark)
-    records = passenger_changes(spark, data_dir).dropDuplicates([SPEC.record_id])
-    tagged = wh.replace(arrival_waves(records), "staging", "passenger_changes_waves")
-    changes = spark.read.parquet(tagged.path)
-    waves = changes.agg(F.max("__wave")).collect()[0][0] or 0
-    replay_passenger_history(wh, changes, "__wave", list(range(1, waves + 1)))
+    wh = warehouse or new_warehouse(spark)
+    records = passenger_changes(spark, data_dir).withColumn("received_day", F.to_date("received_at"))
+    landed = wh.write_version(records.repartition("received_day"), "staging", "passenger_changes", ["received_day"])
+    changes = wh.read_versions([landed])
+    days = [r[0] for r in changes.select("received_day").distinct().orderBy("received_day").collect()]
+    replay_passenger_history(wh, changes, "received_day", days)
     return stored_history(wh)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.jobs.flights import load_marts_into, new_warehouse
 from tarmac.operators.quality import row_count_report
-from tarmac.operators.security import secure_marts, visible_counts, visible_rows
-from tarmac.plans import reports, star
+from tarmac.operators.security import copies_by_role, secure_marts, visible_counts, visible_rows
+from tarmac.plans import loads, reports, star
 from tarmac.plans.staging import staged_airports, staged_flights, staged_passengers
 from tarmac.schemas import DIM_AIRPORTS
 from tarmac.sources.tables import flight_records, policy_bindings, role_scopes, row_policies
+from tarmac.warehouse import Warehouse
 
 WAREHOUSE_DATABASE = "FLIGHTS_DW"
 MART_TABLES = ("DIM_AIRPORTS", "DIM_PASSENGERS", "FACT_FLIGHTS")
@@ -26,6 +29,24 @@ def visible_airports_for_role(spark: SparkSession, data_dir: str, role: str | No
     return visible_rows(wh.read("marts", "dim_airports"), role_scopes(spark, data_dir), role).select(*DIM_AIRPORTS)
 
 
+def publish_role_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Write each role a folder with its own copy of every mart; return the copies' row counts.
+
+    A copy of table T for role R is ``<warehouse>/shared/T/<version>/role_name=R``. Each mart is written in one job.
+    """
+    wh = warehouse or new_warehouse(spark)
+    loads.load_marts(wh, flight_records(spark, data_dir))
+    scopes = role_scopes(spark, data_dir)
+    copies = copies_by_role({t: wh.read("marts", t) for t in loads.MART_TABLES}, scopes)
+    # the tasks of a table write to every role's folder, so rows are first brought together by role, in parts
+    versions = [wh.write_version(df.repartition("role_name", F.pmod(F.xxhash64(df.columns[0]), F.lit(16))), "shared", t, ["role_name"]) for t, df in copies.items()]
+    wh.publish(versions)
+    found = reduce(DataFrame.unionByName, [wh.read("shared", v.table).groupBy(F.col("role_name").cast("string")).agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(v.table)) for v in versions if v.rows] or
+                   [spark.createDataFrame([], "role_name string, row_count bigint, table_name string")])
+    expected = scopes.select("role_name").distinct().withColumn("table_name", F.explode(F.array(*map(F.lit, loads.MART_TABLES))))
+    return expected.join(found, ["role_name", "table_name"], "left").select("role_name", "table_name", F.coalesce("row_count", F.lit(0)).alias("row_count"))
+
+
 def visible_flights_for_role(spark: SparkSession, data_dir: str, role: str | None = "ROLE_JAPAN") -> DataFrame:
     """Fact rows whose airport row ``role`` may see, with the airport's code and continent.
 

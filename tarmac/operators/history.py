@@ -170,30 +170,24 @@ def as_of_join(
     return facts_only.select(*fact_cols, *[F.when(valid, ver[f"v_{c}"]).alias(c) for c in carried])
 
 
-def merge_batch(
-    history: DataFrame, received: DataFrame, batch: DataFrame, spec: HistorySpec, key_base: int
-) -> tuple[DataFrame, DataFrame]:
-    """Merge one batch of change records into a stored history.
-
-    ``received`` holds every record received so far, this batch included. Only keys
-    named in the batch are rebuilt, from all their records, so a late record that
-    belongs before existing versions splits or closes them exactly as a full rebuild
-    would. A version that already existed (same key and ``_valid_from``) keeps its
-    surrogate key; new versions get keys above ``key_base``. Returns the new history
-    and the conflicting records of the rebuilt keys. Merging the same batch again
-    yields the same history.
+def rebuild(received: DataFrame, spec: HistorySpec, received_at: str = "received_at") -> DataFrame:
+    """Versions and conflicting records of every key in ``received``, in one pass over its records.
+
+    For a small part of all keys, such as those that one day's records name: the records are dealt out by key once and all
+    steps follow in that order (a key with very many records is sorted on disk, not held). A version's surrogate key comes from the
+    record that first brought it, so it is the same however often the key is rebuilt. Rows with ``_valid_from`` are
+    versions; the others are conflicting records, with their own columns.
     """
-    affected = batch.select(spec.key).distinct()
-    clean, conflicts = split_conflicts(received.join(affected, spec.key, "left_semi"), spec)
-    rebuilt = versions_from_records(clean, spec)
-    known = history.join(affected, spec.key, "left_semi").select(spec.key, "_valid_from", spec.surrogate)
-    keyed = rebuilt.join(known, [spec.key, "_valid_from"], "left")
-    fresh = unique_keys(keyed.filter(F.col(spec.surrogate).isNull()).drop(spec.surrogate), spec.surrogate)
-    fresh = fresh.withColumn(spec.surrogate, F.col(spec.surrogate) + F.lit(int(key_base)))
-    cols = history.columns
-    merged = (
-        history.join(affected, spec.key, "left_anti")
-        .unionByName(keyed.filter(F.col(spec.surrogate).isNotNull()).select(*cols))
-        .unionByName(fresh.select(*cols))
-    )
-    return merged, conflicts
+    key, at, number = F.col(spec.key), F.col(spec.changed_at), F.col(spec.record_id)
+    values = F.struct(*spec.tracked)
+    per_time, in_time = Window.partitionBy(spec.key, spec.changed_at), Window.partitionBy(spec.key).orderBy(spec.changed_at)
+    arrival = Window.partitionBy(spec.key, spec.changed_at).orderBy(received_at, spec.record_id)
+    ranked = received.repartition(key).select(
+        *received.columns, values.alias("__now"), (F.min(values).over(per_time) == F.max(values).over(per_time)).alias("__agree"), F.row_number().over(arrival).alias("__nth"),
+        F.lag(spec.record_id).over(arrival).alias("__copy_of"))
+    disputed = ranked.filter(~F.col("__agree") & ~number.eqNullSafe(F.col("__copy_of")))
+    told = ranked.filter(F.col("__agree") & (F.col("__nth") == 1)).withColumns({"__had": F.lag(F.lit(True)).over(in_time), "__before": F.lag("__now").over(in_time)})
+    opened = told.filter(F.col("__had").isNull() | ~F.col("__now").eqNullSafe(F.col("__before"))).withColumn("_valid_to", F.lead(at).over(in_time))
+    positive = F.when(number >= 0, number * 2 + 2).otherwise(number * -2 - 1)
+    versions = opened.select(positive.alias(spec.surrogate), spec.key, *spec.tracked, at.alias("_valid_from"), "_valid_to", F.col("_valid_to").isNull().alias("_is_current"))
+    return versions.unionByName(disputed.select(*received.columns), allowMissingColumns=True)

@@ -70,3 +70,19 @@ def secure_marts(
     if fact in marts:
         out[fact] = marts[fact].join(visible.select(key), key, "left_semi")
     return out
+
+
+def copies_by_role(marts: dict[str, DataFrame], scopes: DataFrame) -> dict[str, DataFrame]:
+    """Every mart row once for each role that may see it, with the role's name as stored in ``role_name``.
+
+    All-continent roles get every row. Others get the airports of their exact continent codes, the flights to these
+    airports and the passengers on these flights. Roles are matched by joins and fanned out within the rows, never looped over.
+    """
+    unlimited = scopes.filter("all_continents").agg(F.collect_set("role_name"))
+    whole = {name: df.withColumn("role_name", F.explode(unlimited.scalar())) for name, df in marts.items()}
+    limited = scopes.groupBy("role_name").agg(F.max("all_continents").alias("all")).filter(~F.coalesce("all", F.lit(False)))
+    grants = scopes.join(limited, "role_name", "left_semi").filter("continent_code IS NOT NULL").select("role_name", "continent_code").distinct()
+    own = {"dim_airports": marts["dim_airports"].join(grants, "continent_code")}
+    own["fact_flights"] = marts["fact_flights"].join(own["dim_airports"].select("airport_key", "role_name"), "airport_key")
+    own["dim_passengers"] = marts["dim_passengers"].join(own["fact_flights"].select("passenger_key", "role_name").distinct(), "passenger_key")
+    return {name: df.unionByName(own[name]) for name, df in whole.items()}

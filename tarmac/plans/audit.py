@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import count_if, ts_literal
+from tarmac.operators.history import as_of_join, neighbours
 from tarmac.schemas import QUERY_HISTORY_COLUMNS
 
 FAILED_STATUSES = ("FAIL", "INCIDENT")
@@ -63,6 +64,28 @@ def top_scanners(successful: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def access_sessions(queries: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each user's queries in sessions; one that starts more than ``gap`` after the last opens a new one.
+
+    Session starts are found among a user's distinct start times, and every query then looks up the session that
+    it falls into. Both work by time bucket, so a busy user's queries are spread over many tasks.
+    """
+    times = neighbours(queries.select("user_name", "start_time").distinct(), "user_name", "start_time", ["start_time"])
+    opens = times.filter(~F.col("__has_prev") | (F.col("start_time") - F.col("__prev_start_time") > F.lit(gap)))
+    sessions = neighbours(opens.select("user_name", "start_time"), "user_name", "start_time", []).select(
+        "user_name", F.col("start_time").alias("_valid_from"), F.col("__next_t").alias("_valid_to"))
+    placed = as_of_join(queries, F.col("start_time"), sessions, "user_name", ["_valid_from"])
+    table = F.when(F.col("table_name").isNotNull(), F.struct("schema_name", "table_name"))
+    return placed.groupBy("user_name", F.col("_valid_from").alias("session_start")).agg(
+        F.max("start_time").alias("session_end"),
+        F.count(F.lit(1)).cast("bigint").alias("queries"),
+        count_if(F.col("execution_status").isin(*FAILED_STATUSES)).alias("failed"),
+        F.countDistinct("role_name").cast("bigint").alias("roles"),
+        F.countDistinct(table).cast("bigint").alias("tables"),
+        F.coalesce(F.sum("bytes_scanned"), F.lit(0)).cast("bigint").alias("bytes_scanned"),
+    )
+
+
 def unscoped_roles(queries: DataFrame, scopes: DataFrame) -> DataFrame:
     """Per stored role name unknown to the policy: queries, users, first and last seen."""
     known = scopes.select(F.col("role_name").alias("__known")).distinct()

@@ -127,9 +127,12 @@ def log_mart_load(wh: Warehouse, start: dt.datetime) -> Iterator[dict[str, int]]
     log("SUCCESS")
 
 
-def load_marts(wh: Warehouse, raw: DataFrame) -> LoadResult:
+def load_marts(wh: Warehouse, raw: DataFrame, by_month: bool = False) -> LoadResult:
     """Fully reload both dimensions and the fact from ``raw``; publish all three together.
 
+    With ``by_month`` the fact is stored in one folder per ``departure_month`` (a number, like 202403), so that
+    a query on one month reads no other.
+
     The fact joins the dimensions as written, so its keys match theirs. Nothing is
     visible until all three tables are written; a failure leaves the previous marts
     readable and logs FAILED rows with the message.
@@ -149,7 +152,9 @@ def load_marts(wh: Warehouse, raw: DataFrame) -> LoadResult:
         fact = star.flight_fact(
             staged_flights(raw), spark.read.parquet(dim_p.path), spark.read.parquet(dim_a.path), start
         )
-        fact_v = wh.write_version(fact, "marts", "fact_flights")
+        if by_month:
+            fact = fact.withColumn("departure_month", F.year("departure_date") * 100 + F.month("departure_date"))
+        fact_v = wh.write_version(fact, "marts", "fact_flights", ["departure_month"] if by_month else [])
         wh.publish([dim_p, dim_a, fact_v])
     except Exception as exc:
         end = now()

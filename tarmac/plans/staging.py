@@ -21,51 +21,44 @@ def _age(raw: DataFrame) -> F.Column:
     return to_whole_number(clean_text("age") if dtype == "string" else F.col("age"), dtype)
 
 
-def cleaned_raw(raw: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The named raw text columns cleaned (lineage and non-text columns kept as they are)."""
-    types = dict(raw.dtypes)
-    return raw.select(*[clean_text(c).alias(c) if types[c] == "string" and not c.startswith("_") else F.col(c)
-                        for c in columns])
+def passenger_records(raw: DataFrame) -> DataFrame:
+    """The cleaned passenger record of each row that carries a passenger id; gender is upper-cased, age parsed leniently."""
+    return raw.select(
+        clean_text("passenger_id").alias("passenger_id"),
+        clean_text("first_name").alias("first_name"),
+        clean_text("last_name").alias("last_name"),
+        F.upper(clean_text("gender")).alias("gender"),
+        _age(raw).alias("age"),
+        clean_text("nationality").alias("nationality"),
+    ).filter(F.col("passenger_id").isNotNull())
 
 
 def staged_passengers(raw: DataFrame) -> DataFrame:
-    """Distinct cleaned passenger records of rows that carry a passenger id.
+    """Distinct cleaned passenger records.
 
-    The id can repeat when other attributes differ (a name in another case); such
-    rows all stay. Gender is upper-cased; age is parsed leniently.
+    The id can repeat when other attributes differ (a name in another case); such rows all stay.
     """
-    return (
-        raw.select(
-            clean_text("passenger_id").alias("passenger_id"),
-            clean_text("first_name").alias("first_name"),
-            clean_text("last_name").alias("last_name"),
-            F.upper(clean_text("gender")).alias("gender"),
-            _age(raw).alias("age"),
-            clean_text("nationality").alias("nationality"),
-        )
-        .filter(F.col("passenger_id").isNotNull())
-        .distinct()
-    )
+    return passenger_records(raw).distinct()
+
+
+def airport_records(raw: DataFrame) -> DataFrame:
+    """The cleaned airport record of each row that carries an arrival code, whatever its passenger and date are."""
+    return raw.select(
+        clean_text("arrival_airport").alias("airport_code"),
+        clean_text("airport_name").alias("airport_name"),
+        F.upper(clean_text("airport_country_code")).alias("country_code"),
+        clean_text("country_name").alias("country_name"),
+        F.upper(clean_text("airport_continent")).alias("continent_code"),
+        clean_text("continents").alias("continent_name"),
+    ).filter(F.col("airport_code").isNotNull())
 
 
 def staged_airports(raw: DataFrame) -> DataFrame:
-    """Distinct cleaned airport records of rows that carry an arrival code.
+    """Distinct cleaned airport records.
 
-    Rows with a bad passenger or date still contribute their airport. A code can
-    repeat when its description differs; all such rows stay.
+    A code can repeat when its description differs; all such rows stay.
     """
-    return (
-        raw.select(
-            clean_text("arrival_airport").alias("airport_code"),
-            clean_text("airport_name").alias("airport_name"),
-            F.upper(clean_text("airport_country_code")).alias("country_code"),
-            clean_text("country_name").alias("country_name"),
-            F.upper(clean_text("airport_continent")).alias("continent_code"),
-            clean_text("continents").alias("continent_name"),
-        )
-        .filter(F.col("airport_code").isNotNull())
-        .distinct()
-    )
+    return airport_records(raw).distinct()
 
 
 def staged_flights(raw: DataFrame, with_lineage: bool = False) -> DataFrame:

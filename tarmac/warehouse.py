@@ -131,15 +131,6 @@ class Warehouse:
         rows = self.spark.read.schema(df.schema).parquet(path).count()
         return WrittenVersion(layer, table, path, int(rows))
 
-    def write_version_with(
-        self, df: DataFrame, layer: str, table: str, metrics: dict[str, Column], partition_by: Sequence[str] = ()
-    ) -> tuple[WrittenVersion, dict]:
-        """``write_version`` that also returns aggregate ``metrics`` of the written rows (one read)."""
-        path = self._write(df, layer, table, partition_by)
-        written = self.spark.read.schema(df.schema).parquet(path)
-        values = written.agg(F.count(F.lit(1)).alias("__rows"), *[m.alias(k) for k, m in metrics.items()]).collect()[0]
-        return WrittenVersion(layer, table, path, int(values["__rows"])), {k: values[k] for k in metrics}
-
     def publish(self, versions: Sequence[WrittenVersion], at: dt.datetime | None = None) -> None:
         """Make all ``versions`` current at once: one append of one small file.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.jobs import history
 from tarmac.jobs.sql import statement
 from tarmac.operators import history as hist
+from tarmac.sources.tables import passenger_changes
 from tarmac.warehouse import Warehouse
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
@@ -69,11 +70,30 @@ def test_keys_of_existing_versions_survive_later_batches(spark):
     assert len(set(final.values())) == len(final)
 
 
-def test_waves_give_each_passenger_its_days_in_order(spark):
-    changes = spark.createDataFrame(RECORDS, SCHEMA)
-    waves = {(r["passenger_id"], r["change_id"]): r["__wave"] for r in history.arrival_waves(changes).collect()}
-    assert waves[("A", 1)] == 1 and waves[("A", 2)] == 2 and waves[("A", 4)] == 3
-    assert waves[("B", 3)] == 1 and waves[("B", 5)] == 2 and waves[("C", 6)] == 1
+def test_a_batch_writes_only_the_passengers_it_names(spark):
+    """And records of a new passenger that arrive after a finished replay are found."""
+    changes = spark.createDataFrame(RECORDS, SCHEMA).withColumn("__day", F.to_date("received_at"))
+    days = [r[0] for r in changes.select("__day").distinct().orderBy("__day").collect()]
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-") + "/w")
+    history.replay_passenger_history(wh, changes, "__day", days)
+    parts = wh.parts("marts", history.REPLAYED)
+    assert [p.note for p in parts] == [str(d) for d in days]
+    assert {r[0] for r in wh.read_versions(parts[1:2]).select("passenger_id").collect()} == {"B"}
+    new = spark.createDataFrame([(9, "D", "Di", None, None, 1, None, T(2023, 1, 1), T(2024, 1, 10))], SCHEMA).withColumn("__day", F.to_date("received_at"))
+    history.replay_passenger_history(wh, changes.union(new), "__day", [*days, dt.date(2024, 1, 10)])
+    assert wh.parts("marts", history.REPLAYED)[:-1] == parts
+    assert {r["passenger_id"] for r in history.stored_history(wh).collect()} == {"A", "C", "D"}
+
+
+def test_rebuilt_keys_match_the_full_build(spark):
+    """On stored records, conflicts included."""
+    records = passenger_changes(spark, data_dir("odd"))
+    rows = hist.rebuild(records.select(*history.CHANGE_COLUMNS), history.SPEC)
+    versions, conflicts = hist.build_history(records, history.SPEC)
+    built = rows.filter("_valid_from IS NOT NULL").select(*versions.columns).collect()
+    assert_same_rows([tuple(r)[1:] for r in built], [tuple(r)[1:] for r in versions.collect()])
+    disputed = [r[0] for r in rows.filter("_valid_from IS NULL").select("change_id").collect()]
+    assert disputed and sorted(disputed) == sorted(r["change_id"] for r in conflicts.collect())
 
 
 @pytest.mark.parametrize("scale", ["odd"])
