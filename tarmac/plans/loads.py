@@ -24,7 +24,6 @@ from tarmac.sources.extracts import (
     COMMA,
     FileLayout,
     distinct_lines,
-    files_to_raw_rows,
     parse_lines,
     quarantine_reasons,
     read_delimited_files,
@@ -194,7 +193,7 @@ def load_raw_files(wh: Warehouse, path: str, layout: FileLayout = COMMA, table:
     spark = wh.spark
     start = now()
     try:
-        rows = files_to_raw_rows(read_delimited_files(spark, path, layout), layout, ts_literal(start))
+        rows = to_raw_rows(read_delimited_files(spark, path, layout), layout, ts_literal(start))
         version = wh.write_version(rows, "raw", table)
         wh.publish([version])
     except Exception as exc:
