@@ -93,7 +93,7 @@ def grow_forest(vectors: DataFrame, trees: int, leaf: int, sample: int, seed: in
     order = F.xxhash64(F.lit(seed), "vector")
     cut = vectors.select(order.alias("h")).orderBy("h").limit(sample).agg(F.max("h")).first()[0]
     got = vectors.filter(order <= F.lit(cut)).select("vector", F.col("ids")[0]).limit(sample).collect()
-    rows = np.array([r[0] for r in got], dtype=float).reshape(len(got), -1)
+    rows = np.array([r[0] for r in got], dtype=float).reshape(len(got), len(got[0][0]) if got else 1)
     depth = max(0, int(np.log2(max(1, min(total / leaf, len(rows) / 8)))))
     draw = np.random.default_rng(seed)
     # of vectors that share a key one stays in the sample, so that k + 1 of its vectors are k + 1 neighbours

@@ -22,7 +22,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Loose formats of candidates, tried in this order: an address with its sign spelt out, a longer number, a shorter one.
-_LOOSE = re.compile(r"(?P<email>[\w.%+-]+ ?(?:\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)+)|(?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){11,18})(?![\w-])|(?<![\w.])(?P<phone>\(?[0-9](?:[ ().-]{0,2}[0-9]){6,10})(?![\w-])")
+_LOOSE = re.compile(r"(?<![\w.%+-])(?P<email>[\w.%+-]+ ?(?:\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)+)|(?<![\w.])(?P<card>[0-9](?:[ -]?[0-9]){11,18})(?![\w-])|(?<![\w.])(?P<phone>\(?[0-9](?:[ ().-]{0,2}[0-9]){6,10})(?![\w-])")
 _SPAN = "array<struct<kind: string, start: int, end: int, contexts: array<string>, value: string>>"
 
 

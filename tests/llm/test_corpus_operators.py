@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -159,6 +160,12 @@ def test_neighbours_reach_most_of_the_exact_ones(spark):
     assert np.mean(hits) >= 0.9
 
 
+def test_no_usable_vector_gives_no_neighbours(spark):
+    for rows in ([], [(1, None), (2, [0.0, 0.0]), (3, [float("nan")])]):
+        table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        assert nearest_vectors.nearest_vectors(table, table).collect() == []
+
+
 def test_neighbours_are_listed_once(spark):
     v = np.random.default_rng(1).standard_normal((2000, 48))
     # key 7 has 30 vectors near that of key 0
@@ -212,6 +219,14 @@ def test_personal_data_by_format_and_by_context(spark):
     assert redacted.filter("doc_id = 6").first()["text"] == "write <email>, <ip> or 300.1.1.1" and len(redacted.columns) == 6
 
 
+def test_long_unbroken_words_take_no_longer_than_others(spark):
+    """The text is made up for the test: a million letters in one word, then an address."""
+    start = time.process_time()
+    strict, loose = personal_data.mentions("a" * 1_000_000 + " reach me (at) home.example or b@c.de")
+    assert time.process_time() - start < 5
+    assert [x["value"] for x in strict] == ["b@c.de"] and len(loose) == 1
+
+
 def test_personal_data_after_one_word_labels(spark):
     draw = random.Random(12)
     texts = [f"{words(draw, 5)}. Tel: +1 (988) 555-24{i}" for i in range(10, 20)]
