@@ -8,7 +8,7 @@ infinity otherwise, so paths combine by maximum and sum.
 That makes giant texts parallel. A text is cut into chunks anywhere. The state at a cut is the
 piece that spans or ends at it. Each chunk yields a matrix that tells which states at its start
 lead to which states at its end; matrices combine associatively, which fixes the state at every
-cut; then each chunk traces its own pieces. Most texts are one chunk, and need no matrix.
+cut; then each chunk traces its own pieces. Short texts are one chunk, and need no matrix.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import deque
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
@@ -72,6 +73,12 @@ class Vocabulary:
         #: Ids of words met before, four bytes each.
         self._words = _Words()
 
+    def forget(self) -> None:
+        """Let go of the words and pairs met so far, so that a Python worker kept for other work stays small."""
+        self._words.clear()
+        self._words.new = []
+        self._pairs.clear()
+
     def normalise(self, text: str) -> str:
         return self._model.normalize(text)
 
@@ -219,7 +226,7 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", chunk: int = 1_000_000) -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", chunk: int = 20_000) -> DataFrame:
     """Add ``piece_ids`` to every row: the vocabulary's encoding of its whole text.
 
     ``model`` holds the vocabulary file's bytes. Texts of over ``chunk`` characters are encoded by
@@ -229,11 +236,15 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", chunk: int =
     size = F.coalesce(F.length(text), F.lit(0))
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(model)
-        known = texts.is_valid().to_pylist()
-        found = iter(vocabulary.encode([vocabulary.normalise(t) for t in texts.drop_null().to_pylist()]))
-        return _lists([next(found) if k else None for k in known])
+        try:
+            for texts in batches:
+                known = texts.is_valid().to_pylist()
+                found = iter(vocabulary.encode([vocabulary.normalise(t) for t in texts.drop_null().to_pylist()]))
+                yield _lists([next(found) if k else None for k in known])
+        finally:
+            vocabulary.forget()
 
     short = docs.filter(size <= chunk).withColumn("piece_ids", encode(F.col(text)))
     return short.unionByName(_encode_giants(docs.filter(size > chunk), model, text, chunk))
@@ -287,6 +298,7 @@ def _encode_giants(giants: DataFrame, model: bytes, text: str, chunk: int) -> Da
             at, before = (a, "") if f else vocabulary.states(t, a)[i]
             end = a + n if z else vocabulary.states(t, a + n)[j][0]
             out.append(np.array(vocabulary.fragment(t, at, before, end), dtype=np.int32))
+        vocabulary.forget()
         return _lists(out)
 
     traced = (
@@ -299,15 +311,23 @@ def _encode_giants(giants: DataFrame, model: bytes, text: str, chunk: int) -> Da
 
 
 def _states_at_cuts(matrices: list[dict]) -> list[int]:
-    """The one state at each cut (both ends included) that a path through all chunks passes."""
-    steps = [np.array(m["cells"], dtype=bool).reshape(m["rows"], -1) for m in matrices]
-    after = [np.ones(steps[-1].shape[1], dtype=bool)]
-    for m in reversed(steps):
-        after.append((m & after[-1]).any(axis=1))
-    after.reverse()
-    states = [0]
-    for m, rest in zip(steps, after[1:], strict=True):
-        states.append(int(np.argmax(m[states[-1]] & rest)))
+    """The one state at each cut (both ends included) that a path through all chunks passes.
+
+    Neighbouring matrices are combined in pairs up to one for the whole text. On the way back down, the
+    states at both ends of a pair fix the state between its halves.
+    """
+    levels = [[np.array(m["cells"], dtype=bool).reshape(m["rows"], -1) for m in matrices]]
+    while len(levels[-1]) > 1:
+        below = levels[-1]
+        levels.append([below[i] @ below[i + 1] if i + 1 < len(below) else below[i] for i in range(0, len(below), 2)])
+    states = [0, 0]
+    for level in reversed(levels[:-1]):
+        finer = [0]
+        for i, end in zip(range(0, len(level), 2), states[1:], strict=True):
+            if i + 1 < len(level):
+                finer.append(int(np.argmax(level[i][finer[-1]] & level[i + 1][:, end])))
+            finer.append(end)
+        states = finer
     return states
 
 
