@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain
 
@@ -31,8 +31,8 @@ SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BREAK = re.compile(f"[^{SPACE}](?={SPACE})")
 #: Words kept per task, and characters split into words at a time; both only bound memory.
-_KEPT_WORDS = 350_000
-_AT_ONCE = 1_000_000
+_KEPT_WORDS = 200_000
+_AT_ONCE = 500_000
 
 
 class _Words(dict):
@@ -136,16 +136,17 @@ class Vocabulary:
                 out.append(self._model.unk_id())
         return out
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Encode normalised strings that begin with a space; each different word is encoded once."""
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Encode normalised strings that begin with a space, taken a few at a time; each different word is encoded once."""
         out: list[np.ndarray] = []
-        at = 0
-        while at < len(texts):
+        texts = iter(texts)
+        while True:
             split, size = [], 0
-            while at < len(texts) and size < _AT_ONCE:
-                split.append(_UNIT.findall(texts[at]))
-                size += len(texts[at])
-                at += 1
+            while size < _AT_ONCE and (text := next(texts, None)) is not None:
+                split.append(_UNIT.findall(text))
+                size += len(text)
+            if not split:
+                return out
             if len(self._words) > _KEPT_WORDS:
                 self._words.clear()
             self._words.new = []
@@ -155,7 +156,6 @@ class Vocabulary:
             self._words.update((w, array("i", i).tobytes()) for w, i in zip(self._words.new, ids, strict=True))
             self._words[SPACE] = array("i", self.ids([SPACE])).tobytes()
             out += [np.frombuffer(b"".join(map(self._words.__getitem__, x)), dtype=np.int32) for x in split]
-        return out
 
     def fragment(self, text: str, start: int, before: str, end: int) -> list[int]:
         """Piece ids between two positions of a path, the words between its first and last break looked up."""
@@ -240,9 +240,8 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", chunk: int =
         vocabulary = _vocabulary(model)
         try:
             for texts in batches:
-                known = texts.is_valid().to_pylist()
-                found = iter(vocabulary.encode([vocabulary.normalise(t) for t in texts.drop_null().to_pylist()]))
-                yield _lists([next(found) if k else None for k in known])
+                found = iter(vocabulary.encode(vocabulary.normalise(t.as_py()) for t in texts.drop_null()))
+                yield _lists([next(found) if t.is_valid else None for t in texts])
         finally:
             vocabulary.forget()
 
