@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import exact_pct
-from tarmac.plans import deliveries, increments, loads, reports, settled, star
+from tarmac.plans import checked, deliveries, increments, journeys, loads, reports, restatements, settled, star
 from tarmac.plans.staging import airport_records, passenger_records
 from tarmac.plans.staging import staged_airports as stage_airports
 from tarmac.plans.staging import staged_flights as stage_flights
@@ -101,6 +101,11 @@ def replace_reloaded_files(spark: SparkSession, data_dir: str, warehouse: Wareho
     return deliveries.current_flights(wh)
 
 
+def publish_checked_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Build the marts from deliveries that pass their check, hold back the others; return the verdict on each delivery."""
+    return checked.publish_good_deliveries(warehouse or new_warehouse(spark), _raw(spark, data_dir))
+
+
 def single_record_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write marts with one row per passenger id, airport code and flight; return the flights with both records."""
     wh, raw, start = new_warehouse(spark), _raw(spark, data_dir), now()
@@ -231,3 +236,13 @@ def passenger_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.date_format("cohort", "yyyy-MM").alias("cohort_month"), "months_later", "passengers", "cohort_size",
         exact_pct("passengers", "cohort_size").alias("return_pct"),
     )
+
+
+def onward_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where passengers fly next after arriving at each airport, with the mean number of days between."""
+    return journeys.onward_moves(staged_flights(spark, data_dir))
+
+
+def on_time_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time figures per departure month as known at the end of each month of loads."""
+    return restatements.on_time_by_known_month(_raw(spark, data_dir))

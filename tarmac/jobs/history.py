@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tarmac.jobs.flights import new_warehouse
 from tarmac.operators import history as hist
 from tarmac.operators.changes import keyed_diff
-from tarmac.plans.staging import staged_flights
-from tarmac.schemas import DIM_PASSENGERS, PASSENGER_TRACKED
+from tarmac.functions.text import clean_text
+from tarmac.plans.settled import most_frequent
+from tarmac.plans.staging import passenger_records, staged_flights
+from tarmac.schemas import DIM_PASSENGERS, PASSENGER_COLUMNS, PASSENGER_TRACKED
 from tarmac.session import fresh_folder
 from tarmac.sources.tables import flight_records, passenger_changes
 from tarmac.warehouse import Warehouse, WrittenVersion
@@ -145,3 +147,28 @@ def passenger_history_replay(spark: SparkSession, data_dir: str, warehouse: Ware
     days = [r[0] for r in changes.select("received_day").distinct().orderBy("received_day").collect()]
     replay_passenger_history(wh, changes, "received_day", days)
     return stored_history(wh)
+
+
+def passenger_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers' details that differ between the flight extracts and the booking system, one row per detail.
+
+    The extracts' side is the record that occurs most often, the booking side the current version, cleaned alike. An id that
+    only one side knows gives one row for ``passenger_id``.
+    """
+    extracts = most_frequent(passenger_records(flight_records(spark, data_dir)), "passenger_id", PASSENGER_COLUMNS)
+    current = _versions(spark, data_dir).filter("_is_current")
+    cleaned = {c: F.col(c) if c == "age" else clean_text(c) for c in PASSENGER_TRACKED} | {"gender": F.upper(clean_text("gender"))}
+    booking = current.select("passenger_id", *[x.alias(c) for c, x in cleaned.items()])
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("passenger_id", F.struct("passenger_id", *[F.col(c).cast("string").alias(c) for c in PASSENGER_TRACKED]).alias(name))
+
+    both = side(extracts, "extract").join(side(booking, "booking"), "passenger_id", "full")
+    known_twice = F.col("extract").isNotNull() & F.col("booking").isNotNull()
+    details = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"extract.{c}").alias("extract_value"), F.col(f"booking.{c}").alias("booking_value"))
+        for c in ("passenger_id", *PASSENGER_TRACKED)
+    ])
+    rows = both.select("passenger_id", known_twice.alias("known_twice"), F.explode(details).alias("d")).select("passenger_id", "known_twice", "d.*")
+    differs = ~F.col("extract_value").eqNullSafe(F.col("booking_value"))
+    return rows.filter(differs & (F.col("known_twice") | (F.col("column_name") == "passenger_id"))).drop("known_twice")
