@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import bounded_sample
+from tarmac.llm.texts import bounded_sample, free_name
 
 BUCKETS = 1 << 15
 _PIECE = 1 << 20
@@ -86,20 +86,33 @@ def _maximise(n: np.ndarray, p: np.ndarray, rounds: int) -> tuple[np.ndarray, fl
     return share, float(n @ np.log(p @ share))
 
 
-def learn_languages(rows: DataFrame, key: str = "doc_id", per_language: int = 300, longest: int = 20000, smoothing: float = 0.1) -> LanguageModel:
+def learn_languages(rows: DataFrame, key: str = "doc_id", per_language: int = 300, heaviest: int = 20000, smoothing: float = 0.1) -> LanguageModel:
     """Learn trigram tables from rows with ``text`` and ``lang``.
 
-    Fits on at most ``per_language`` texts of each language, of up to ``longest`` characters each.
+    Fits on at most ``per_language`` whole texts of each language. A text of more than ``heaviest`` letters
+    weighs as much as one of that many, so that one very long text doesn't shape a language by itself.
     """
+    @F.arrow_udf("array<struct<gram: int, thousandths: bigint>>")
+    def weights(texts: pa.Array) -> pa.Array:
+        sizes, grams, found = [0], [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for t in texts:
+            counts = trigram_counts(t.as_py())
+            at = np.flatnonzero(counts) if counts is not None else np.empty(0, np.int64)
+            if len(at):
+                grams.append(at.astype(np.int32))
+                found.append(np.rint(1000 * counts[at] * min(1, heaviest / counts.sum())).astype(np.int64))
+            sizes.append(len(at))
+        pairs = pa.StructArray.from_arrays([np.concatenate(grams), np.concatenate(found)], ["gram", "thousandths"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pairs)
+
     sample = bounded_sample(rows.filter(F.col("text").isNotNull() & F.col("lang").isNotNull()), key, "lang", per_language)
-    totals: dict[str, np.ndarray] = {}
-    for text, lang in sample.filter(F.length("text") <= longest).select("text", "lang").collect():
-        counts = trigram_counts(text)
-        if counts is not None:
-            totals[lang] = totals.get(lang, np.full(BUCKETS, smoothing)) + counts
-    languages = sorted(totals)
-    columns = [totals[x] / totals[x].sum() for x in languages]
-    return LanguageModel(languages, np.column_stack(columns) if columns else np.empty((BUCKETS, 0)))
+    got = sample.select("lang", F.explode(weights("text")).alias("x")).groupBy("lang", "x.gram").agg(F.sum("x.thousandths").alias("n")).toArrow()
+    langs, grams, n = np.array(got["lang"].to_pylist(), dtype=object), got["gram"].to_numpy(), got["n"].to_numpy()
+    languages = sorted(set(langs))
+    likelihood = np.full((BUCKETS, len(languages)), smoothing)
+    for place, name in enumerate(languages):
+        likelihood[grams[langs == name], place] += n[langs == name] / 1000
+    return LanguageModel(languages, likelihood / likelihood.sum(axis=0))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -127,5 +140,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
             ["lang_pred", "lang_score", "lang_shares"],
         )
 
-    found = docs.withColumn("language_found", predict(F.col(text)))
-    return found.withColumns({n: F.col(f"language_found.{n}") for n in ("lang_pred", "lang_score", "lang_shares")}).drop("language_found")
+    found = free_name(docs, "found")
+    parts = {n: F.col(f"{found}.{n}") for n in ("lang_pred", "lang_score", "lang_shares")}
+    return docs.withColumn(found, predict(F.col(text))).withColumns(parts).drop(found)

@@ -42,6 +42,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, si
     return docs.join(F.broadcast(bounded_sample(labels.select(key, label), key, label, size)), key)
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from every column of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write a table below the shared checkpoint folder and read it back, so that later steps don't depend on how it was made."""
     path = fresh_folder(rows.sparkSession, purpose)

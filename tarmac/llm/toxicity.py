@@ -9,7 +9,6 @@ weights found are summed, normalised by the text's length and turned into a prob
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import labelled_sample
+from tarmac.llm.texts import free_name, labelled_sample, stored
 
 #: Look-alike letters of Cyrillic and Greek, each above the Latin letter that it imitates.
 _LOOKALIKES = "авекморстухіјѕԁɡһαβεικνορτυχ"
@@ -85,75 +84,77 @@ def weigh(matcher: ahocorasick.Automaton, text: str | None) -> tuple[float, floa
     return weight, 100 * weight / max(1, folded.count(" ") - 1), len(at)
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_class: int = 1500, longest: int = 20000, least: int = 8) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_class: int = 1500, least: int = 8) -> Lexicon:
     """Learn terms, exceptions and calibration from documents and their ``labels`` (key and ``toxic``, 1 or 0).
 
-    Fits on at most ``per_class`` rows of each label, taken from texts of up to ``longest``
-    characters; terms need ``least`` toxic texts. Without toxic rows the lexicon is empty.
+    Fits on at most ``per_class`` whole texts of each label; terms need ``least`` different word pairs in
+    toxic ones. Texts are counted where they lie, only terms and weights are gathered. Without toxic rows
+    the lexicon is empty.
     """
     known = labels.filter(F.col("toxic").isin(0, 1)).groupBy(key).agg(F.max("toxic").alias("toxic"))
     known = docs.select(key).distinct().join(known, key)
-    sample = labelled_sample(docs.select(key, "text"), known, key, "toxic", per_class).filter(F.length("text") <= longest)
-    rows: dict[int, list[str]] = {1: [], 0: []}
-    for text, label in sample.select("text", "toxic").distinct().limit(2 * per_class).collect():
-        rows[int(label == 1)].append(fold(text))
-    if not rows[1]:
+    sample = labelled_sample(docs.select(key, "text"), known, key, "toxic", per_class).filter(F.col("text").isNotNull())
+    sample = stored(sample.select("text", F.col("toxic").cast("int").alias("toxic")).distinct(), "toxicity")
+    texts = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
+    if not texts.get(1):
         return Lexicon({})
-    weights = _choose_terms(rows[1], rows[0], least)
-    exceptions = _choose_exceptions(weights, rows[1], rows[0])
-    lexicon = Lexicon(weights, exceptions)
-    matcher = lexicon.matcher()
-    x = np.array([weigh(matcher, t)[:2] for label in (1, 0) for t in rows[label]])
-    y = np.repeat([1.0, 0.0], [len(rows[1]), len(rows[0])])
-    lexicon.intercept, lexicon.total, lexicon.density = _calibrate(np.log1p(x), y)
+    weights = _choose_terms(sample, texts[1], texts.get(0, 0), least)
+    lexicon = Lexicon(weights, _choose_exceptions(sample, weights))
+
+    @F.arrow_udf("array<double>")
+    def found(texts: pa.Array) -> pa.Array:
+        matcher = lexicon.matcher()
+        return pa.array([list(weigh(matcher, t.as_py())[:2]) for t in texts], pa.list_(pa.float64()))
+
+    got = sample.select(found("text"), "toxic").collect()
+    lexicon.intercept, lexicon.total, lexicon.density = _calibrate(np.log1p(np.array([r[0] for r in got])), np.array([float(r[1]) for r in got]))
     return lexicon
 
 
-def _terms(word: str) -> list[str]:
-    """The whole word (ending in a space) and its beginnings of four letters or more."""
-    return [f"{word} "] * (len(word) > 2) + [word[:n] for n in range(4, min(len(word), 12) + 1)]
+def _counted(rows: DataFrame, name: str) -> DataFrame:
+    """``hits`` and ``misses``: how many rows with each value of ``name`` come from toxic and from clean texts."""
+    return rows.groupBy(name).agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("misses"))
 
 
-def _choose_terms(toxic: list[str], clean: list[str], least: int) -> dict[str, float]:
-    """Terms far more frequent in toxic texts than in clean ones.
+def _choose_terms(sample: DataFrame, toxic: int, clean: int, least: int) -> dict[str, float]:
+    """Terms far more frequent in toxic texts than in clean ones: words (ending in a space) and beginnings of four letters or more.
 
     A term's support is the number of different word pairs that it ends, so that words of a text
     with many near copies don't qualify. Of a word and its beginnings one form is kept.
     """
-    def before(texts: list[str]) -> Counter:
-        split = [text.split() for text in texts]
-        pairs = {pair for words in split for pair in zip(["", *words], words, strict=False)}
-        followed = Counter(word for _, word in pairs)
-        out: Counter = Counter()
-        for word, n in followed.items():
-            for t in _terms(word):
-                out[t] += n
-        return out
-
-    hits = {t: n for t, n in before(toxic).items() if n >= least}
-    misses = before(clean)
-    odds = {t: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((misses[t] + 0.5) / (len(clean) + 1)) for t, n in hits.items()}
+    @F.arrow_udf("array<string>")
+    def pairs(texts: pa.Array) -> pa.Array:
+        split = (fold(t.as_py()).split() for t in texts)
+        return pa.array([sorted({f"{a} {b}" for a, b in zip(["", *words], words, strict=False)}) for words in split], pa.list_(pa.string()))
+
+    word = sample.select("toxic", F.explode(pairs("text")).alias("pair")).distinct().select("toxic", F.substring_index("pair", " ", -1).alias("word"))
+    size = F.length("word")
+    whole = F.when(size > 2, F.array(F.concat("word", F.lit(" ")))).otherwise(F.array().cast("array<string>"))
+    begun = F.when(size >= 4, F.transform(F.sequence(F.lit(4), F.least(size, F.lit(12))), lambda n: F.substring("word", F.lit(1), n))).otherwise(F.array().cast("array<string>"))
+    terms = _counted(word.select("toxic", F.explode(F.concat(whole, begun)).alias("term")), "term")
+    odds, hits = {}, {}
+    for t, n, misses in terms.filter((F.col("hits") >= least) & (F.col("misses") * 20 <= F.col("hits"))).collect():
+        odds[t] = math.log((n + 0.5) / (toxic + 1)) - math.log((misses + 0.5) / (clean + 1))
+        hits[t] = n
     chosen: dict[str, float] = {}
-    for t in sorted((t for t, w in odds.items() if w > 2.5 and misses[t] * 20 <= hits[t]), key=lambda t: (-hits[t] * odds[t], -len(t), t)):
+    for t in sorted((t for t, w in odds.items() if w > 2.5), key=lambda t: (-hits[t] * odds[t], -len(t), t)):
         if not any(t.startswith(c) or c.startswith(t) for c in chosen):
             chosen[t] = odds[t]
     return chosen
 
 
-def _choose_exceptions(weights: dict[str, float], toxic: list[str], clean: list[str]) -> list[str]:
+def _choose_exceptions(sample: DataFrame, weights: dict[str, float]) -> list[str]:
     """Phrases of a term's word and a neighbour that clean texts use and toxic ones don't."""
-    def phrases(texts: list[str]) -> Counter:
-        out: Counter = Counter()
-        for text in texts:
-            words, found = text.split(), set()
-            for i, w in enumerate(words):
-                if f"{w} " in weights or any(w[:n] in weights for n in range(4, len(w) + 1)):
-                    found |= {" ".join(words[max(0, i - 1):i + 1]), " ".join(words[i:i + 2])} - {w}
-            out.update(found)
-        return out
+    def phrases(text: str) -> list[str]:
+        words, found = fold(text).split(), set()
+        for i, w in enumerate(words):
+            if f"{w} " in weights or any(w[:n] in weights for n in range(4, len(w) + 1)):
+                found |= {" ".join(words[max(0, i - 1):i + 1]), " ".join(words[i:i + 2])} - {w}
+        return sorted(found)
 
-    bad = phrases(toxic)
-    return sorted(p for p, n in phrases(clean).items() if n >= 3 and not bad[p])
+    found = F.arrow_udf(lambda texts: pa.array([phrases(t.as_py()) for t in texts], pa.list_(pa.string())), "array<string>")
+    counts = _counted(sample.select("toxic", F.explode(found("text")).alias("phrase")), "phrase")
+    return sorted(r[0] for r in counts.filter("misses >= 3 AND hits = 0").select("phrase").collect())
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 0.02, rounds: int = 25) -> tuple[float, float, float]:
@@ -186,5 +187,6 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
             ["toxicity", "toxic_weight", "toxic_terms"],
         )
 
-    found = docs.withColumn("toxicity_found", scores(F.col(text)))
-    return found.withColumns({n: F.col(f"toxicity_found.{n}") for n in ("toxicity", "toxic_weight", "toxic_terms")}).drop("toxicity_found")
+    found = free_name(docs, "found")
+    parts = {n: F.col(f"{found}.{n}") for n in ("toxicity", "toxic_weight", "toxic_terms")}
+    return docs.withColumn(found, scores(F.col(text))).withColumns(parts).drop(found)

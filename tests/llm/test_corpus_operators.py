@@ -208,6 +208,38 @@ def test_passages_are_found_with_edits(spark):
     assert decontamination.without_passages(docs(spark, texts), passages).count() == len(texts) - 2
 
 
+def test_alignment_matches_a_full_table():
+    draw = random.Random(10)
+    for _ in range(500):
+        passage, region = (bytes(draw.choices(b"abc", k=draw.randint(a, b))) for a, b in ((1, 12), (0, 25)))
+        for anchored in (False, True):
+            column = list(range(len(passage) + 1))
+            ends = [column[-1]]
+            for j, c in enumerate(region, 1):
+                following = [j if anchored else 0]
+                for i, p in enumerate(passage, 1):
+                    following.append(min(column[i] + 1, following[-1] + 1, column[i - 1] + (p != c)))
+                column = following
+                ends.append(column[-1])
+            assert decontamination._edits_at_ends(passage, region, anchored) == ends
+
+
+def test_short_passages_are_found_as_words(spark):
+    passages = spark.createDataFrame([(1, "short"), (2, "日本"), (3, ""), (4, " ")], "item_id long, text string")
+    got = decontamination.find_passages(docs(spark, [*ODD, "a Short text", "shorter", "é 日本語 short"]), passages).orderBy("doc_id").collect()
+    assert [[(x["item_id"], x["start"], x["end"]) for x in r["passages"]] for r in got[5:]] == [[], [(1, 2, 7)], [], [(1, 6, 11), (2, 2, 4)]]
+    assert [len(r["passages"]) for r in got[:5]] == [0, 0, 0, 0, 1]
+
+
+def test_repetitive_texts_are_aligned_once():
+    """The lines are made up for the test: a megabyte of nearly the line that a passage repeats."""
+    index = decontamination.PassageIndex.of([(1, "    return some_value(x)\n" * 15)], 0.08)
+    start = time.process_time()
+    found = index.find("    return some_valve(x)\n" * 40_000, index.filter())
+    assert time.process_time() - start < 10
+    assert len(found) > 2000 and all(0 < x[3] <= 30 for x in found)
+
+
 def test_personal_data_by_format_and_by_context(spark):
     texts = [*ODD, "write a.b@c.de, 10.0.0.1 or 300.1.1.1", "card 4111 1111 1111 1111 not 4111 1111 1111 1112"]
     texts += [f"please call +1 (988) 555-24{i} now" for i in range(10, 20)] + ["please call 555-1234-77 now", "room 555-1234-77 here"]
@@ -262,6 +294,29 @@ def test_languages_and_mixtures(spark):
     assert list(got[3]["lang_shares"]) == ["bb"] and 0.55 < got[4]["lang_shares"]["aa"] < 0.78
 
 
+def test_languages_and_toxic_terms_are_learned_from_long_texts(spark):
+    draw = random.Random(14)
+    rows = [(i, words(draw, 9000 if i % 2 else 40, "fghij" if i % 2 else "abcde"), "bb" if i % 2 else "aa", "mine") for i in range(40)]
+    rows = [(i, t.replace(" ", " snorkly ", 20) if x == "bb" else t, x, m) for i, t, x, m in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, found string")
+    got = language.identify_languages(table, language.learn_languages(table)).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["found"] == "mine" for r in got)
+    lexicon = toxicity.learn_lexicon(table, table.select("doc_id", (F.col("lang") == "bb").cast("int").alias("toxic")))
+    assert any("snorkly ".startswith(t) for t in lexicon.weights)
+    assert {r["found"] for r in toxicity.score_toxicity(table, lexicon).collect()} == {"mine"}
+
+
+def test_text_operators_take_empty_tables(spark):
+    table = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long, toxic int, quality int, item_id long")
+    assert language.identify_languages(table, language.learn_languages(table)).count() == 0
+    assert toxicity.score_toxicity(table, toxicity.learn_lexicon(table, table)).count() == 0
+    assert quality.score_quality(table, quality.learn_quality(table, table)).count() == 0
+    assert decontamination.find_passages(table, table).count() == 0
+    assert personal_data.find_personal_data(table).count() == 0
+    assert near_duplicates.near_duplicates(table).count() == 0
+    assert repeated_passages.remove_repeats(table).count() == 0
+
+
 def test_quality_holds_out(spark):
     draw = random.Random(7)
     rows = [(i, words(draw, 50).upper().replace(" ", "!! ") if i % 4 == 0 else words(draw, 50), f"s{i % 5}", None, 9) for i in range(600)]
