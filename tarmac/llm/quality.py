@@ -2,8 +2,8 @@
 
 One view sees a text's content (which kinds of characters follow each other, how much repeats),
 the other what is known about the page: its source, language and length. Each trains a logistic
-model on the labelled rows; over some rounds each labels the unlabelled rows that it is surest
-of for the other. In the end both are calibrated together on labelled rows kept aside.
+model on the labelled rows; over some rounds each goes through all unlabelled rows and labels those
+that it is sure of for the other. In the end both are calibrated together on labelled rows kept aside.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.texts import labelled_sample
+from tarmac.llm.texts import labelled_sample, stored
 
 #: Kinds of bytes: other, lower case, upper case, digit, space, line break, sentence sign, sign, part of a longer character.
 _KINDS = np.full(256, 7, dtype=np.uint8)
@@ -82,43 +82,64 @@ class QualityModel:
         return 1 / (1 + np.exp(-log_odds(views, self.both)))
 
 
-def co_train(content: np.ndarray, page: np.ndarray, labels: np.ndarray, rounds: int = 4, share: float = 0.05) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Train both views; ``labels`` is 1, 0 or -1 for unlabelled. Returns the weights of each and of both together."""
-    known = np.flatnonzero(labels >= 0)
-    aside, taught = known[::4], np.setdiff1d(known, known[::4])
-    views, own = (content, page), [labels.copy(), labels.copy()]
-    for y in own:
-        y[aside] = -2
-    weights = [fit_logistic(x[taught], labels[taught]) for x in views]
-    for _ in range(rounds):
-        for me, other in ((0, 1), (1, 0)):
-            open_rows = np.flatnonzero(own[other] == -1)
-            odds = log_odds(views[me][open_rows], weights[me])
-            n = int(len(open_rows) * share)
-            order = np.argsort(odds, kind="stable")
-            for rows, label, sure in ((order[len(order) - n:], 1, odds > 2), (order[:n], 0, odds < -2)):
-                own[other][open_rows[rows[sure[rows]]]] = label
-        weights = [fit_logistic(x[y >= 0], y[y >= 0]) for x, y in zip(views, own, strict=True)]
-    odds = np.column_stack([log_odds(x[aside], w) for x, w in zip(views, weights, strict=True)])
-    return weights[0], weights[1], fit_logistic(odds, labels[aside], ridge=1e-4)
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", columns: tuple[str, ...] = ("source", "lang", "n_chars"), sample: int = 2000) -> QualityModel | None:
+def _views(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The content's and the page's part of joined features."""
+    return rows[:, :-_PAGE], rows[:, -_PAGE:]
+
+
+def _surely_labelled(pool: DataFrame, weights: list[np.ndarray], size: int, seed: int, sure: float = 2.0) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, rows of the pool that it is sure of (log-odds beyond ``sure``) and their labels.
+
+    Every row is scored. About ``size`` of the sure rows of each label are drawn by their keys' hashes.
+    """
+    @F.arrow_udf("array<double>")
+    def odds(features: pa.Array) -> pa.Array:
+        views = _views(features.flatten().to_numpy().reshape(len(features), -1))
+        both = np.column_stack([log_odds(x, w) for x, w in zip(views, weights, strict=True)])
+        return pa.array(list(both), pa.list_(pa.float64()))
+
+    scored = pool.select("features", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 30)).alias("draw"), odds("features").alias("odds"))
+    sides = [side for view in (0, 1) for side in (F.col("odds")[view] < -sure, F.col("odds")[view] > sure)]
+    counts = scored.agg(*[F.count_if(side) for side in sides]).first()
+    drawn = F.array(*[side & (F.col("draw") * n < size << 30) for side, n in zip(sides, counts, strict=True)])
+    got = scored.select("features", drawn.alias("drawn")).filter(F.array_contains("drawn", True)).collect()
+    out = []
+    for view in (0, 1):
+        rows = [(r[0], label) for r in got for label in (0, 1) if r[1][2 * view + label]]
+        out.append((np.array([x for x, _ in rows]).reshape(len(rows), sum(map(len, weights)) - 2), np.array([y for _, y in rows], dtype=int)))
+    return out
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", columns: tuple[str, ...] = ("source", "lang", "n_chars"), sample: int = 2000, exchanged: int = 500, rounds: int = 4) -> QualityModel | None:
     """Learn from ``labels`` (key and ``quality``, 1 for good) and the documents' own texts and metadata.
 
-    Fits on at most ``sample`` rows of each label and as many without one. None if the labels lack one of the two classes.
+    Fits on at most ``sample`` labelled rows of each label. In each of the ``rounds`` both views score every
+    unlabelled row, and each learns from about ``exchanged`` rows of each label that the other is sure of.
+    None if the labels lack one of the two classes.
     """
-    known = labels.filter(F.col("quality").isin(0, 1)).groupBy(key).agg(F.max("quality").alias("known_quality"))
-    known = docs.select(key).distinct().join(known, key, "left").fillna(-1, ["known_quality"])
-    chosen = labelled_sample(docs.select(key, "text", *columns), known, key, "known_quality", sample)
+    @F.arrow_udf("array<float>")
+    def features(texts: pa.Array, *pages: pa.Array) -> pa.Array:
+        rows = zip(texts, zip(*(p.to_pylist() for p in pages), strict=True), strict=True)
+        return pa.array([np.concatenate([content_features(t.as_py()), page_features(page)]) for t, page in rows], pa.list_(pa.float32()))
 
-    features = F.arrow_udf(lambda texts: pa.array([content_features(t.as_py()) for t in texts], pa.list_(pa.float64())), "array<double>")
-    got = chosen.select(features("text"), F.struct(*columns), "known_quality", F.xxhash64(key).alias("h")).orderBy("h").limit(3 * sample).collect()
-    y = np.array([r[2] for r in got], dtype=int)
-    if not {0, 1} <= set(y.tolist()):
+    known = labels.filter(F.col("quality").isin(0, 1)).groupBy(key).agg(F.max("quality").alias("known_quality"))
+    chosen = labelled_sample(docs.select(key, "text", *columns), docs.select(key).distinct().join(known, key), key, "known_quality", sample)
+    got = chosen.select(features("text", *columns), "known_quality", F.xxhash64(key).alias("h")).orderBy("h").limit(2 * sample).collect()
+    x, y = np.array([r[0] for r in got]), np.array([r[1] for r in got], dtype=int)
+    aside = np.arange(len(y)) % 4 == 0
+    if not {0, 1} <= set(y[~aside].tolist()):
         return None
-    content, page = np.array([r[0] for r in got]), np.array([page_features(tuple(r[1])) for r in got])
-    return QualityModel(list(columns), *co_train(content, page, y))
+    rows = docs.select(F.col(key).alias("key"), features("text", *columns).alias("features"))
+    pool = stored(rows.join(known.select(F.col(key).alias("key")), "key", "left_anti"), "quality")
+    weights = [fit_logistic(view, y[~aside]) for view in _views(x[~aside])]
+    for n in range(rounds):
+        lessons = reversed(_surely_labelled(pool, weights, exchanged, n))  # each view learns from the other
+        weights = [
+            fit_logistic(np.concatenate([own, _views(more)[view]]), np.concatenate([y[~aside], label]))
+            for view, (own, (more, label)) in enumerate(zip(_views(x[~aside]), lessons, strict=True))
+        ]
+    odds = np.column_stack([log_odds(view, w) for view, w in zip(_views(x[aside]), weights, strict=True)])
+    return QualityModel(list(columns), *weights, fit_logistic(odds, y[aside], ridge=1e-4))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
