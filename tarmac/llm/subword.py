@@ -30,7 +30,8 @@ SPACE = "▁"
 #: A run of spaces with the word after it; no piece of a vocabulary reaches from a word into the next run.
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BREAK = re.compile(f"[^{SPACE}](?={SPACE})")
-#: Words kept per task, and characters split into words at a time; both only bound memory.
+#: Texts encoded at a time, words kept per task and characters split into words at a time; all three only bound memory.
+_TEXTS_AT_ONCE = 500
 _KEPT_WORDS = 200_000
 _AT_ONCE = 500_000
 
@@ -239,7 +240,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", chunk: int =
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(model)
         try:
-            for texts in batches:
+            for texts in (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE)):
                 found = iter(vocabulary.encode(vocabulary.normalise(t.as_py()) for t in texts.drop_null()))
                 yield _lists([next(found) if t.is_valid else None for t in texts])
         finally:
@@ -253,7 +254,7 @@ def _lists(rows: list) -> pa.Array:
     """An Arrow list array of number arrays, None for null."""
     ends = np.cumsum([0, *(0 if r is None else len(r) for r in rows)]).astype(np.int32)
     values = np.concatenate([np.empty(0, np.int32), *(r for r in rows if r is not None)])
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32)), mask=pa.array([r is None for r in rows], pa.bool_()))
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32, copy=False)), mask=pa.array([r is None for r in rows], pa.bool_()))
 
 
 def _encode_giants(giants: DataFrame, model: bytes, text: str, chunk: int) -> DataFrame:
