@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from tarmac.plans.staging import passenger_records, staged_flights
 from tarmac.schemas import DIM_PASSENGERS, PASSENGER_COLUMNS, PASSENGER_TRACKED
 from tarmac.session import fresh_folder
 from tarmac.sources.tables import flight_records, passenger_changes
-from tarmac.warehouse import Warehouse, WrittenVersion
+from tarmac.warehouse import Warehouse
 
 SPEC = hist.HistorySpec(key="passenger_id", tracked=PASSENGER_TRACKED)
 CHANGE_COLUMNS = ("change_id", "passenger_id", *PASSENGER_TRACKED, "changed_at", "received_at")
@@ -96,7 +95,20 @@ def _rebuilt(wh: Warehouse) -> DataFrame:
     return rows.join(latest, [SPEC.key, "_batch"], "left_semi")
 
 
-def replay_passenger_history(wh: Warehouse, changes: DataFrame, batch_col: str, batches: Sequence, at_once: int = 8) -> None:
+def _received_by_batch(changes: DataFrame, batch_col: str, batches: Sequence) -> DataFrame:
+    """For each of ``batches``, numbered from 1 in ``_place``, all records received by then of the passengers that it names.
+
+    A record is sent to its passenger once and repeated there for the batches that need it.
+    """
+    place = F.array_position(F.array(*map(F.lit, batches)), F.col(batch_col)).cast("int")
+    named = (changes.filter(F.col(batch_col).isin(list(batches))).groupBy(SPEC.key)
+             .agg(F.collect_set(F.struct(F.col(batch_col).alias("batch"), place.alias("place"))).alias("_named")))
+    received = changes.filter(F.col(batch_col) <= F.lit(batches[-1])).join(named, SPEC.key)
+    needed = F.filter("_named", lambda n: n["batch"] >= F.col(batch_col))
+    return received.select(*CHANGE_COLUMNS, F.explode(needed["place"]).alias("_place"))
+
+
+def replay_passenger_history(wh: Warehouse, changes: DataFrame, batch_col: str, batches: Sequence, at_once: int = 100) -> None:
     """Merge ``changes`` batch by batch (rows with ``batch_col`` equal to each value, in order) into the stored history.
 
     A batch rebuilds the passengers that it names, from all their records received by then, so a late record splits or
@@ -105,24 +117,15 @@ def replay_passenger_history(wh: Warehouse, changes: DataFrame, batch_col: str,
     and asking for a finished one changes nothing.
 
     A batch needs the records before it, not what earlier batches wrote, so ``at_once`` of them are
-    written side by side. They are published in order.
+    rebuilt in one job, which deals out the records once for all of them. They are published in order.
     """
     done = wh.current("marts", REPLAYED)
-
-    def merge(batch) -> WrittenVersion:
-        named = changes.filter(F.col(batch_col) == F.lit(batch)).select(SPEC.key)
-        received = changes.filter(F.col(batch_col) <= F.lit(batch)).drop(batch_col).join(named, SPEC.key, "left_semi")
-        rows = hist.rebuild(received.select(*CHANGE_COLUMNS), SPEC).withColumn("_batch", F.lit(str(batch)))
-        version = wh.write_version(rows, "marts", REPLAYED)
-        version.appended, version.note = True, str(batch)
-        return version
-
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        for version in pool.map(merge, [b for b in batches if done is None or str(b) > done.note]):
-            wh.publish([version])
-    finally:
-        pool.shutdown(cancel_futures=True)
+    left = [b for b in batches if b is not None and (done is None or str(b) > done.note)]
+    for group in (left[i:i + at_once] for i in range(0, len(left), at_once)):
+        names = [str(b) for b in group]
+        rows = hist.rebuild(_received_by_batch(changes, batch_col, group), SPEC, each="_place")
+        rows = rows.withColumn("_batch", F.element_at(F.array(*map(F.lit, names)), F.col("_place")))
+        wh.publish(wh.write_additions(rows, "marts", REPLAYED, "_place", names))
 
 
 def stored_history(wh: Warehouse) -> DataFrame:

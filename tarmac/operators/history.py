@@ -170,24 +170,29 @@ def as_of_join(
     return facts_only.select(*fact_cols, *[F.when(valid, ver[f"v_{c}"]).alias(c) for c in carried])
 
 
-def rebuild(received: DataFrame, spec: HistorySpec, received_at: str = "received_at") -> DataFrame:
+def rebuild(received: DataFrame, spec: HistorySpec, received_at: str = "received_at", each: str | None = None) -> DataFrame:
     """Versions and conflicting records of every key in ``received``, in one pass over its records.
 
-    For a small part of all keys, such as those that one day's records name: the records are dealt out by key once and all
+    For a part of all keys, such as those that one day's records name: the records are dealt out by key once and all
     steps follow in that order (a key with very many records is sorted on disk, not held). A version's surrogate key comes from the
     record that first brought it, so it is the same however often the key is rebuilt. Rows with ``_valid_from`` are
     versions; the others are conflicting records, with their own columns.
+
+    With ``each``, a column of whole numbers, every value's records are rebuilt by themselves, and the rows keep it. Rows of
+    one value then lie in few tasks, so that they can be written apart.
     """
     key, at, number = F.col(spec.key), F.col(spec.changed_at), F.col(spec.record_id)
+    apart = [each] if each else []
     values = F.struct(*spec.tracked)
-    per_time, in_time = Window.partitionBy(spec.key, spec.changed_at), Window.partitionBy(spec.key).orderBy(spec.changed_at)
-    arrival = Window.partitionBy(spec.key, spec.changed_at).orderBy(received_at, spec.record_id)
-    ranked = received.repartition(key).select(
+    per_time, in_time = Window.partitionBy(*apart, spec.key, spec.changed_at), Window.partitionBy(*apart, spec.key).orderBy(spec.changed_at)
+    arrival = Window.partitionBy(*apart, spec.key, spec.changed_at).orderBy(received_at, spec.record_id)
+    dealt = received.repartitionByRange(each, key) if each else received.repartition(key)
+    ranked = dealt.select(
         *received.columns, values.alias("__now"), (F.min(values).over(per_time) == F.max(values).over(per_time)).alias("__agree"), F.row_number().over(arrival).alias("__nth"),
         F.lag(spec.record_id).over(arrival).alias("__copy_of"))
     disputed = ranked.filter(~F.col("__agree") & ~number.eqNullSafe(F.col("__copy_of")))
     told = ranked.filter(F.col("__agree") & (F.col("__nth") == 1)).withColumns({"__had": F.lag(F.lit(True)).over(in_time), "__before": F.lag("__now").over(in_time)})
     opened = told.filter(F.col("__had").isNull() | ~F.col("__now").eqNullSafe(F.col("__before"))).withColumn("_valid_to", F.lead(at).over(in_time))
     positive = F.when(number >= 0, number * 2 + 2).otherwise(number * -2 - 1)
-    versions = opened.select(positive.alias(spec.surrogate), spec.key, *spec.tracked, at.alias("_valid_from"), "_valid_to", F.col("_valid_to").isNull().alias("_is_current"))
+    versions = opened.select(*apart, positive.alias(spec.surrogate), spec.key, *spec.tracked, at.alias("_valid_from"), "_valid_to", F.col("_valid_to").isNull().alias("_is_current"))
     return versions.unionByName(disputed.select(*received.columns), allowMissingColumns=True)

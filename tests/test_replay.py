@@ -114,3 +114,15 @@ def test_restarted_replay_resumes_after_the_last_published_batch(spark):
     history.replay_passenger_history(wh, changes, "__day", days)
     full, _ = hist.build_history(changes.drop("__day"), history.SPEC)
     assert versions_without_keys(history.stored_history(wh)) == versions_without_keys(full)
+
+
+def test_batches_are_rebuilt_in_one_job_and_published_in_order(spark):
+    """Also a batch whose records name nobody."""
+    nobody = (7, None, "Di", None, "F", 1, None, T(2024, 1, 6), T(2024, 1, 6))
+    changes = spark.createDataFrame([*RECORDS, nobody], SCHEMA).withColumn("__day", F.to_date("received_at"))
+    days = [r[0] for r in changes.select("__day").distinct().orderBy("__day").collect()]
+    wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-") + "/w")
+    history.replay_passenger_history(wh, changes, "__day", days)
+    parts = wh.parts("marts", history.REPLAYED)
+    assert [(p.note, p.rows) for p in parts] == [("2024-01-01", 1), ("2024-01-02", 1), ("2024-01-04", 1), ("2024-01-05", 1), ("2024-01-06", 0), ("2024-01-09", 5)]
+    assert len({p.path.rsplit("/", 1)[0] for p in parts if p.rows}) == 1
