@@ -101,19 +101,22 @@ def weighted_fact(
         .agg(F.count(F.lit(1)).alias("__airports"))
     )
     # Join to airports first (small), then collapse to the passenger grain before the
-    # shuffle join with passengers, which grow with the data.
-    fa = (
-        f.join(a, "arrival_airport_code")
-        .groupBy("passenger_id", *[c for c in flight_cols if c != "passenger_id"], *airport_cols)
-        .agg(F.sum(F.col("__flights") * F.col("__airports")).alias("__pairs"))
-    )
+    # shuffle join with passengers, which grow with the data. Rows that keep the airport's
+    # code are at that grain already, and so is the result where it keeps the passenger's id:
+    # another grouping would only hold every row in memory once more.
+    fa = f.join(a, "arrival_airport_code").withColumn("__pairs", F.col("__flights") * F.col("__airports"))
+    if airport_cols or "arrival_airport_code" not in flight_cols:
+        fa = (
+            fa.groupBy("passenger_id", *[c for c in flight_cols if c != "passenger_id"], *airport_cols)
+            .agg(F.sum("__pairs").alias("__pairs"))
+        )
     p = staged_passengers.groupBy("passenger_id", *passenger_cols).agg(F.count(F.lit(1)).alias("__passengers"))
     out_cols = [*flight_cols, *passenger_cols, *airport_cols]
-    return (
-        fa.join(p, "passenger_id")
-        .groupBy(*out_cols)
-        .agg(F.sum(F.col("__pairs") * F.col("__passengers")).cast("bigint").alias("fact_rows"))
-    )
+    fact_rows = F.col("__pairs") * F.col("__passengers")
+    joined = fa.join(p, "passenger_id")
+    if "passenger_id" in flight_cols:
+        return joined.select(*out_cols, fact_rows.cast("bigint").alias("fact_rows"))
+    return joined.groupBy(*out_cols).agg(F.sum(fact_rows).cast("bigint").alias("fact_rows"))
 
 
 def fact_view(

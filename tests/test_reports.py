@@ -6,6 +6,7 @@ import pytest
 
 from tarmac.jobs import flights
 from tarmac.jobs.sql import statement
+from tarmac.plans import star
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 ORDERED = {"on_time_report", "busiest_pilots", "frequent_flyers"}
@@ -24,3 +25,16 @@ def test_report_matches_full_grain_join(spark, name):
     actual = getattr(flights, name)(spark, folder).collect()
     expected = duckdb_rows(statement(name), folder)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+def test_rows_at_their_grain_are_not_grouped_again(spark):
+    """The rows below are made up for the test: passenger A has two spellings, airport X two names."""
+    f = spark.createDataFrame([("A", "X", 1), ("A", "X", 1), ("A", "Y", 2), ("B", "X", 1)], "passenger_id string, arrival_airport_code string, day int")
+    p = spark.createDataFrame([("A", "Ann"), ("A", "ANN"), ("B", "Bo")], "passenger_id string, first_name string")
+    a = spark.createDataFrame([("X", "x", "EU"), ("X", "ex", "EU"), ("Y", "y", "AF")], "airport_code string, airport_name string, continent_code string")
+    by_code = star.weighted_fact(f, p, a, flight_cols=["passenger_id", "arrival_airport_code", "day"])
+    assert sorted(map(tuple, by_code.collect())) == [("A", "X", 1, 8), ("A", "Y", 2, 2), ("B", "X", 1, 2)]
+    by_continent = star.weighted_fact(f, p, a, flight_cols=["passenger_id"], airport_cols=["continent_code"])
+    assert sorted(map(tuple, by_continent.collect())) == [("A", "AF", 2), ("A", "EU", 8), ("B", "EU", 2)]
+    for fact in (by_code, by_continent):
+        assert "Aggregate" not in fact._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
