@@ -136,22 +136,32 @@ def frequent_flyers(fact: DataFrame, k: int = 20) -> DataFrame:
 def country_flight_counts(fact: DataFrame) -> DataFrame:
     """Flights and distinct passengers per (continent, country), per continent and overall.
 
-    One ROLLUP pass: Spark expands each input row to the three grouping levels inside
-    the aggregation, so the data is read and shuffled once.
+    A passenger's rows are sorted next to each other once. The first of each country, of each continent and of all
+    carries the passenger's count at that level, so only sums are rolled up, over as many rows as there are countries.
     """
-    agg = fact.rollup("continent_code", "country_code").agg(
-        _rows().alias("flights"),
-        F.countDistinct("passenger_id").alias("passengers"),
-        F.grouping_id().alias("__gid"),
+    codes = ("continent_code", "country_code")
+    rows = Window.partitionBy("passenger_id").orderBy(*codes)
+    before = [F.lag(F.col(c)).over(rows) for c in codes]
+    first = F.row_number().over(rows) == 1
+    in_continent = first | ~F.col("continent_code").eqNullSafe(before[0])
+    in_country = in_continent | ~F.col("country_code").eqNullSafe(before[1])
+    known = F.col("passenger_id").isNotNull()
+    per_country = (
+        fact.select(*codes, "fact_rows", *[(known & c).cast("int").alias(n) for n, c in (("__2", in_country), ("__1", in_continent), ("__0", first))])
+        .groupBy("continent_code", "country_code")
+        .agg(*[F.sum(c).alias(c) for c in ("fact_rows", "__2", "__1", "__0")])
     )
-    level = (
-        F.when(F.col("__gid") == 0, F.lit("country"))
-        .when(F.col("__gid") == 1, F.lit("continent"))
-        .otherwise(F.lit("all"))
+    agg = per_country.rollup("continent_code", "country_code").agg(
+        _rows().alias("flights"), *[F.sum(c).alias(c) for c in ("__2", "__1", "__0")], F.grouping_id().alias("__gid"),
     )
+
+    def by_level(country, continent, everything) -> Column:
+        return F.when(F.col("__gid") == 0, country).when(F.col("__gid") == 1, continent).otherwise(everything)
+
     return agg.select(
-        level.alias("level"), "continent_code", "country_code",
-        F.col("flights").cast("bigint").alias("flights"), F.col("passengers").cast("bigint").alias("passengers"),
+        by_level(F.lit("country"), F.lit("continent"), F.lit("all")).alias("level"), "continent_code", "country_code",
+        F.col("flights").cast("bigint").alias("flights"),
+        by_level(F.col("__2"), F.col("__1"), F.col("__0")).cast("bigint").alias("passengers"),
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from tarmac.jobs import flights
 from tarmac.jobs.sql import statement
-from tarmac.plans import star
+from tarmac.plans import reports, star
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 ORDERED = {"on_time_report", "busiest_pilots", "frequent_flyers"}
@@ -38,3 +38,15 @@ def test_rows_at_their_grain_are_not_grouped_again(spark):
     assert sorted(map(tuple, by_continent.collect())) == [("A", "AF", 2), ("A", "EU", 8), ("B", "EU", 2)]
     for fact in (by_code, by_continent):
         assert "Aggregate" not in fact._jdf.queryExecution().optimizedPlan().toString().split("Join")[0]
+
+
+def test_passengers_are_counted_without_copies_of_their_rows(spark):
+    """The rows below are made up for the test; A flies to two countries of a continent and to an unknown place."""
+    rows = [("A", "EU", "FR", 2), ("A", "EU", "FR", 1), ("A", "EU", "IT", 1), ("A", None, None, 1), ("B", "EU", None, 3), ("B", "AF", "EG", 1)]
+    report = reports.country_flight_counts(spark.createDataFrame(rows, "passenger_id string, continent_code string, country_code string, fact_rows long"))
+    assert set(map(tuple, report.collect())) == {
+        ("country", "EU", "FR", 3, 1), ("country", "EU", "IT", 1, 1), ("country", "EU", None, 3, 1), ("country", "AF", "EG", 1, 1), ("country", None, None, 1, 1),
+        ("continent", "EU", None, 7, 2), ("continent", "AF", None, 1, 1), ("continent", None, None, 1, 1), ("all", None, None, 9, 2),
+    }
+    copied = [line for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert copied and not any("passenger_id" in line for line in copied)
