@@ -14,12 +14,13 @@ from tarmac.plans import loads, reports, star
 from tarmac.plans.staging import staged_airports, staged_flights, staged_passengers
 from tarmac.schemas import DIM_AIRPORTS
 from tarmac.sources.tables import flight_records, policy_bindings, role_scopes, row_policies
-from tarmac.warehouse import Warehouse
+from tarmac.warehouse import Warehouse, open_folders
 
 WAREHOUSE_DATABASE = "FLIGHTS_DW"
 MART_TABLES = ("DIM_AIRPORTS", "DIM_PASSENGERS", "FACT_FLIGHTS")
 REGIONAL_CHECKS = (("ROLE_JAPAN", "ASIA"), ("ROLE_USA", "NAM"))
 ADMIN_ROLE = "ACCOUNTADMIN"
+ROLES_AT_ONCE = 32  # a task whose rows go to more roles sorts the rest of its rows
 
 
 def visible_airports_for_role(spark: SparkSession, data_dir: str, role: str | None = "ROLE_USA") -> DataFrame:
@@ -32,14 +33,15 @@ def visible_airports_for_role(spark: SparkSession, data_dir: str, role: str | No
 def publish_role_marts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Write each role a folder with its own copy of every mart; return the copies' row counts.
 
-    A copy of table T for role R is ``<warehouse>/shared/T/<version>/role_name=R``. Each mart is written in one job.
+    A copy of table T for role R is ``<warehouse>/shared/T/<version>/role_name=R``. Each mart is written in one job, in
+    which every task writes its rows straight to the roles' folders: they are neither shuffled nor sorted by role.
     """
     wh = warehouse or new_warehouse(spark)
     loads.load_marts(wh, flight_records(spark, data_dir))
     scopes = role_scopes(spark, data_dir)
     copies = copies_by_role({t: wh.read("marts", t) for t in loads.MART_TABLES}, scopes)
-    # the tasks of a table write to every role's folder, so rows are first brought together by role, in parts
-    versions = [wh.write_version(df.repartition("role_name", F.pmod(F.xxhash64(df.columns[0]), F.lit(16))), "shared", t, ["role_name"]) for t, df in copies.items()]
+    with open_folders(spark, ROLES_AT_ONCE):
+        versions = [wh.write_version(df, "shared", t, ["role_name"]) for t, df in copies.items()]
     wh.publish(versions)
     found = reduce(DataFrame.unionByName, [wh.read("shared", v.table).groupBy(F.col("role_name").cast("string")).agg(F.count("*").alias("row_count")).withColumn("table_name", F.lit(v.table)) for v in versions if v.rows] or
                    [spark.createDataFrame([], "role_name string, row_count bigint, table_name string")])

@@ -15,6 +15,7 @@ from tarmac.plans import audit as audit_plans
 from tarmac.plans import deliveries
 from tarmac.plans.settled import most_frequent
 from tarmac.sources.tables import flight_records
+from tarmac.warehouse import Warehouse
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 JOBS = {
@@ -102,3 +103,17 @@ def test_sessions_match_a_plain_replay(spark):
                 session = []
     table = spark.createDataFrame(rows, "user_name string, start_time timestamp_ntz, execution_status string, role_name string, schema_name string, table_name string, bytes_scanned long")
     assert sorted(map(tuple, audit_plans.access_sessions(table.repartition(5)).collect())) == sorted(want)
+
+
+def test_role_copies_are_not_gathered_by_role(spark, monkeypatch):
+    written, plain, before = [], Warehouse.write_version, dict(spark.conf.getAll)
+
+    def write(self, df, layer, *rest):
+        if layer == "shared":
+            written.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return plain(self, df, layer, *rest)
+
+    monkeypatch.setattr(Warehouse, "write_version", write)
+    security.publish_role_marts(spark, data_dir("sf0.001"))
+    assert len(written) == 3 and not any("Repartition" in plan for plan in written)
+    assert dict(spark.conf.getAll) == before
