@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import ts_literal
@@ -32,25 +32,25 @@ from tarmac.schemas import AIRPORT_COLUMNS, DIM_AIRPORTS, DIM_PASSENGERS, FACT_F
 from tarmac.warehouse import require_not_null
 
 
-def passenger_dimension(staged_passengers: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """One current version per staged passenger row, with a unique positive key."""
-    dim = unique_keys(staged_passengers.select(*PASSENGER_COLUMNS), "passenger_key").select(
+def passenger_dimension(staged_passengers: DataFrame, load_time: dt.datetime, kept: Sequence[str] = ()) -> DataFrame:
+    """One current version per staged passenger row, with a unique positive key; columns in ``kept`` stay."""
+    dim = unique_keys(staged_passengers.select(*PASSENGER_COLUMNS, *kept), "passenger_key").select(
         *["passenger_key", *PASSENGER_COLUMNS],
         ts_literal(load_time).alias("_valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("_valid_to"),
-        F.lit(True).alias("_is_current"),
+        F.lit(True).alias("_is_current"), *kept,
     )
-    return require_not_null(dim, ["passenger_key", "passenger_id"], "dim_passengers").select(*DIM_PASSENGERS)
+    return require_not_null(dim, ["passenger_key", "passenger_id"], "dim_passengers").select(*DIM_PASSENGERS, *kept)
 
 
-def airport_dimension(staged_airports: DataFrame) -> DataFrame:
-    """One row per staged airport row, with a unique positive key."""
-    dim = unique_keys(staged_airports.select(*AIRPORT_COLUMNS), "airport_key")
-    return require_not_null(dim, ["airport_key", "airport_code"], "dim_airports").select(*DIM_AIRPORTS)
+def airport_dimension(staged_airports: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """One row per staged airport row, with a unique positive key; columns in ``kept`` stay."""
+    dim = unique_keys(staged_airports.select(*AIRPORT_COLUMNS, *kept), "airport_key")
+    return require_not_null(dim, ["airport_key", "airport_code"], "dim_airports").select(*DIM_AIRPORTS, *kept)
 
 
 def flight_fact(
-    staged_flights: DataFrame, dim_passengers: DataFrame, dim_airports: DataFrame, load_time: dt.datetime
+    staged_flights: DataFrame, dim_passengers: DataFrame, dim_airports: DataFrame, load_time: dt.datetime, run: str | None = None
 ) -> DataFrame:
     """Swap business keys for surrogate keys; unmatched flights drop, repeated keys multiply.
 
@@ -58,22 +58,31 @@ def flight_fact(
     shuffle-joined (AQE splits a skewed passenger partition); the airport dimension is
     a fixed-size lookup table that the planner broadcasts once its measured size
     is under the broadcast threshold.
+
+    ``run`` names a column of all three tables that numbers the runs which brought their rows. A flight then meets only
+    dimension rows of its own run and earlier ones, and keeps its number.
     """
+    kept = [run] if run else []
     f = staged_flights.alias("f")
-    p = dim_passengers.select("passenger_key", "passenger_id").alias("p")
-    a = dim_airports.select("airport_key", "airport_code").alias("a")
+    p = dim_passengers.select("passenger_key", "passenger_id", *kept).alias("p")
+    a = dim_airports.select("airport_key", "airport_code", *kept).alias("a")
+
+    def matches(flight: str, dimension: str) -> Column:
+        same = F.col(f"f.{flight}") == F.col(dimension)
+        return same & (F.col(f"{dimension[0]}.{run}") <= F.col(f"f.{run}")) if run else same
+
     joined = (
-        f.join(p, F.col("f.passenger_id") == F.col("p.passenger_id"))
-        .join(a, F.col("f.arrival_airport_code") == F.col("a.airport_code"))
+        f.join(p, matches("passenger_id", "p.passenger_id"))
+        .join(a, matches("arrival_airport_code", "a.airport_code"))
         .select(
             "p.passenger_key", "a.airport_key", "f.departure_date", "f.pilot_name", "f.flight_status",
-            "f.ticket_type", "f.passenger_status",
+            "f.ticket_type", "f.passenger_status", *[f"f.{c}" for c in kept],
         )
     )
     fact = unique_keys(joined, "flight_key").withColumn("_loaded_at", ts_literal(load_time))
     return require_not_null(
         fact, ["flight_key", "passenger_key", "airport_key", "departure_date"], "fact_flights"
-    ).select(*FACT_FLIGHTS)
+    ).select(*FACT_FLIGHTS, *kept)
 
 
 def weighted_fact(

@@ -42,6 +42,23 @@ def test_earlier_rows_and_keys_stay(spark):
         assert [v.note for v in wh.parts("marts", table)] == ["first", "second"]
 
 
+def test_runs_due_together_equal_runs_one_by_one(spark, monkeypatch):
+    raw = flight_records(spark, data_dir("sf0.001"))
+    months = [r[0] for r in raw.select(F.date_format("_loaded_at", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+    assert len(months) > 2
+    single, together = flights.new_warehouse(spark), flights.new_warehouse(spark)
+    for month in months:
+        increments.add_run(single, raw.filter(F.date_format("_loaded_at", "yyyy-MM") == month), month)
+    written, plain = [], Warehouse._write
+    monkeypatch.setattr(Warehouse, "_write", lambda self, df, layer, table, *rest: written.append(table) or plain(self, df, layer, table, *rest))
+    increments.add_months(together, raw)
+    assert sorted(written) == ["dim_airports", "dim_passengers", "fact_flights"]
+    assert_same_rows(increments.finished_runs(together).collect(), [tuple(r) for r in increments.finished_runs(single).collect()])
+    keyed = [wh.read("marts", "fact_flights").join(wh.read("marts", "dim_passengers"), "passenger_key").join(wh.read("marts", "dim_airports"), "airport_key")
+             .select("passenger_id", "first_name", "airport_code", "airport_name", "departure_date", "pilot_name") for wh in (single, together)]
+    assert_same_rows(keyed[1].collect(), [tuple(r) for r in keyed[0].collect()])
+
+
 def test_failed_runs_are_logged_and_leave_no_trace(spark):
     wh = Warehouse.create(spark, tempfile.mkdtemp(prefix="wh-") + "/w")
     with pytest.raises(Exception, match="age"):
