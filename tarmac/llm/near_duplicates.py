@@ -27,6 +27,7 @@ BANDS, ROWS, BITS = 32, 4, 4
 MINIMA = BANDS * ROWS
 _FACTORS, _SHIFTS = ((mix(np.arange(1, MINIMA + 1, dtype=np.uint64) + np.uint64(k)) >> np.uint64(32)).astype(np.uint32) | np.uint32(k == 0) for k in (0, MINIMA))
 _LOW = np.uint64(0x1111111111111111)
+_SETS_AT_ONCE = 500
 _SIGNATURE = "n_shingles long, digest long, signature binary, bands array<long>"
 
 
@@ -54,6 +55,10 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (agree - 2.0**-BITS) / (1 - 2.0**-BITS)
 
 
+def _digest(found: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _sign(texts: pa.Array, width: int) -> pa.Array:
     counts, digests, signatures, bands = [], [], [], []
     for t in texts:
@@ -63,7 +68,7 @@ def _sign(texts: pa.Array, width: int) -> pa.Array:
             digests.append(None), signatures.append(None), bands.append(None)
             continue
         low = minima(found)
-        digests.append(int.from_bytes(hashlib.blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True))
+        digests.append(_digest(found))
         signatures.append(pack(low).tobytes())
         keys = np.arange(BANDS, dtype=np.uint64)
         for column in low.reshape(BANDS, ROWS).T:
@@ -75,6 +80,13 @@ def _sign(texts: pa.Array, width: int) -> pa.Array:
     )
 
 
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The shingle set of each text and its digest, few at a time, as sets take more room than their texts."""
+    for texts in (batch.column(0).slice(at, _SETS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, _SETS_AT_ONCE)):
+        sets = [found for found in (shingles(t.as_py(), width) for t in texts) if len(found)]
+        yield pa.RecordBatch.from_arrays([pa.array(map(_digest, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
+
+
 def spread(rows: DataFrame, group: str, node: str, weight: Column, most: int) -> DataFrame:
     """Deal each group's rows out so that any two of them meet in some task, each of bounded weight.
 
@@ -156,7 +168,7 @@ def _true_links(rows: pa.Table, percent: int) -> pa.Table:
     """Links whose full sets reach the threshold, enough of them to hold each component together."""
     rows = rows.combine_chunks()
     node, task = rows["node"].to_numpy(), rows["task"].to_numpy()
-    sets = [np.frombuffer(s, dtype=np.uint64) for s in rows["shingles"].to_pylist()]
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows["shingles"]]
     left, right, bounds = [np.empty(0, np.int64)], [np.empty(0, np.int64)], _bounds(task)
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
         a, b = search(np.arange(high - low), _Overlap(sets[low:high], percent))
@@ -206,18 +218,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     loose = by_task(spread(buckets, "band", "node", F.lit(1), bucket).select("node", "signature", "task"), lambda t: _loose_links(t, percent / 100 - margin), "a long, b long")
     groups = components(loose)
 
-    wanted = groups.join(classes.select("node", "first_key", "n"), "node")
-    read = F.arrow_udf(lambda texts: pa.array([shingles(t.as_py(), width).tobytes() for t in texts], pa.binary()), "binary")
-    digest = F.arrow_udf(lambda sets: pa.array([int.from_bytes(hashlib.blake2b(s.as_py(), digest_size=8).digest(), "little", signed=True) for s in sets], pa.int64()), "long")
-    sets = (
-        docs.select(F.col(key).alias("first_key"), F.col(text).alias("text"))
-        .join(wanted.select("first_key").distinct(), "first_key", "left_semi")
-        .select(read("text").alias("shingles"))
-        .withColumn("node", digest("shingles"))
-        .groupBy("node").agg(F.first("shingles").alias("shingles"))
-        .join(wanted.select("node", "component", "n"), "node")
-    )
-    dealt = spread(sets, "component", "node", F.col("n"), mass).select("node", "shingles", "task")
+    wanted = groups.join(classes.select("node", "first_key", "n"), "node").checkpoint()
+    texts = docs.select(F.col(key).alias("first_key"), F.col(text).alias("text")).join(wanted.select("first_key").distinct(), "first_key", "left_semi")
+    sets = texts.select("text").mapInArrow(lambda batches: _sets(batches, width), "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
+    dealt = sets.join(spread(wanted, "component", "node", F.col("n"), mass).select("node", "task"), "node")
     linked = components(by_task(dealt, lambda t: _true_links(t, percent), "a long, b long"))
 
     named = classes.select("node", "first_key").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))

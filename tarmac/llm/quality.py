@@ -98,7 +98,8 @@ def _surely_labelled(pool: DataFrame, weights: list[np.ndarray], size: int, seed
         both = np.column_stack([log_odds(x, w) for x, w in zip(views, weights, strict=True)])
         return pa.array(list(both), pa.list_(pa.float64()))
 
-    scored = pool.select("features", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 30)).alias("draw"), odds("features").alias("odds"))
+    once = odds.asNondeterministic()  # else Spark scores each row a second time for the filter below
+    scored = pool.select("features", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 30)).alias("draw"), once("features").alias("odds"))
     sides = [side for view in (0, 1) for side in (F.col("odds")[view] < -sure, F.col("odds")[view] > sure)]
     counts = scored.agg(*[F.count_if(side) for side in sides]).first()
     drawn = F.array(*[side & (F.col("draw") * n < size << 30) for side, n in zip(sides, counts, strict=True)])

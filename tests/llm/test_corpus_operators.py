@@ -86,6 +86,17 @@ def test_near_duplicates_match_brute_force(spark, parts):
     assert sorted(r[0] for r in kept.select("doc_id").collect()) == sorted(set(group)) and "node" in kept.columns
 
 
+def test_shingle_sets_are_made_in_one_step_and_few_at_a_time(spark, monkeypatch):
+    draw, dealt, by_task = random.Random(14), [], near_duplicates.by_task
+    monkeypatch.setattr(near_duplicates, "by_task", lambda rows, *more: dealt.append(rows) or by_task(rows, *more))
+    text = words(draw, 80)
+    near_duplicates.near_duplicates(docs(spark, [text, text + " new", words(draw, 80)]))
+    plan = dealt[-1]._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("ArrowEvalPython"), plan.count("MapInArrow")) == (0, 1)
+    made = list(near_duplicates._sets([pa.RecordBatch.from_arrays([pa.array([*ODD, text] * 300)], ["text"])], 5))
+    assert max(b.num_rows for b in made) <= 500 and sum(b.num_rows for b in made) == 4 * 300
+
+
 def test_a_copy_does_not_take_other_rows_of_its_key_along(spark):
     draw = random.Random(13)
     first, other = words(draw, 80), words(draw, 80)
